@@ -8,11 +8,17 @@ which the optimizer could not otherwise drop.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rxsupply.plans import analytics, dashboard, enrich, normalize, notebook, quality, views
+from rxsupply import schemas
+from rxsupply.plans import analytics, dashboard, enrich, normalize, notebook, pipeline, quality, views
+from rxsupply.plans import revisions as revision_plans
 from rxsupply.session import work_folder
 from rxsupply.sources.tables import read_source
+from rxsupply.streaming import feed
+from rxsupply.streaming import jobs as stream_jobs
 
 
 # ---------------------------------------------------------------- inputs
@@ -282,7 +288,7 @@ def base_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     prods = normalize.normalize_ndc_products(ndc)
     pkgs = normalize.normalize_ndc_packages(ndc)
     numbered = normalize.numbered_shortages(notices(spark, source_dir))
-    shortages = numbered.select(*normalize.schemas.column_names(normalize.schemas.RAW_DRUG_SHORTAGES))
+    shortages = numbered.select(*schemas.column_names(schemas.RAW_DRUG_SHORTAGES))
     contacts = normalize.normalize_contacts(None, numbered)
     return {
         "raw_ndc": prods,
@@ -356,3 +362,124 @@ def run_checks(spark: SparkSession, source_dir: str, as_of=None, fail_fast: bool
         if failed:
             raise RuntimeError(f"checks failed: {failed}")
     return results
+
+
+# ---------------------------------------------------------------- contacts, clusters, sketches
+
+
+def current_shortage_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    ndc = directory(spark, source_dir)
+    prods = normalize.normalize_ndc_products(ndc)
+    pkgs = normalize.normalize_ndc_packages(ndc)
+    numbered = normalize.numbered_shortages(notices(spark, source_dir))
+    contacts = normalize.normalize_contacts(None, numbered)
+    e = enrich.enriched_rows(numbered.drop("record_no", "contact_info"), pkgs, prods)
+    return analytics.current_shortage_contacts(e, numbered, contacts)
+
+
+def company_alias_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.company_alias_clusters(enriched(spark, source_dir, ids=False))
+
+
+def approx_labeler_portfolios(spark: SparkSession, source_dir: str) -> DataFrame:
+    ndc = directory(spark, source_dir)
+    return analytics.approx_labeler_portfolios(
+        normalize.normalize_ndc_products(ndc), normalize.normalize_ndc_packages(ndc)
+    )
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_duration_quantiles(enriched(spark, source_dir, ids=False))
+
+
+# ---------------------------------------------------------------- revision feed (batch)
+
+
+def late_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revision_plans.late_revisions(revisions(spark, source_dir))
+
+
+def notice_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revision_plans.status_periods(revisions(spark, source_dir))
+
+
+def daily_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revision_plans.daily_landing_counts(revisions(spark, source_dir))
+
+
+# ---------------------------------------------------------------- revision feed (streaming)
+
+FEED_FILE = "shortage_revisions.parquet"
+
+
+def _feed(spark: SparkSession, source_dir: str):
+    return feed.feed_stream(spark, source_dir, pattern=FEED_FILE)
+
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    return work_folder(spark, f"{name}/{uuid.uuid4().hex}")
+
+
+def append_revision_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the landed feed into an append-only history table; report rows per batch."""
+    run = _run_folder(spark, "revision-history")
+    stream_jobs.append_history(_feed(spark, source_dir), f"{run}/history", f"{run}/checkpoint")
+    history = spark.read.schema(schemas.SHORTAGE_REVISIONS).parquet(f"{run}/history")
+    return revision_plans.batch_summary(history)
+
+
+def _lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    ndc = directory(spark, source_dir)
+    lookup = stream_jobs.product_lookup(normalize.normalize_ndc_packages(ndc), normalize.normalize_ndc_products(ndc))
+    return lookup.checkpoint(eager=True)
+
+
+def streaming_notice_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrich the feed as it lands into an append-only table, then read that table."""
+    run = _run_folder(spark, "enriched-feed")
+    stream_jobs.enrich_feed(_feed(spark, source_dir), _lookup(spark, source_dir), f"{run}/rows", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/rows").select(*stream_jobs.ENRICHED_FEED_COLUMNS)
+
+
+def _current_state_run(spark: SparkSession, source_dir: str) -> str:
+    run = _run_folder(spark, "notice-state")
+    stream_jobs.maintain_current_state(
+        _feed(spark, source_dir), _lookup(spark, source_dir), f"{run}/state", f"{run}/risk", f"{run}/checkpoint"
+    )
+    return run
+
+
+STATE_DDL = schemas.SHORTAGE_REVISIONS
+RISK_DDL = "company_name string, current_affected_packages bigint, current_affected_products bigint"
+
+
+def revision_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the feed into the per-notice current-state table and read the published state."""
+    run = _current_state_run(spark, source_dir)
+    return stream_jobs.latest_snapshot(spark, f"{run}/state", STATE_DDL)
+
+
+def streaming_current_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-company current risk, maintained from the streaming current-state table."""
+    run = _current_state_run(spark, source_dir)
+    return stream_jobs.latest_snapshot(spark, f"{run}/risk", RISK_DDL)
+
+
+# ---------------------------------------------------------------- refresh and staging
+
+
+def full_refresh(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    root = target_root or _run_folder(spark, "published")
+    return pipeline.full_refresh(spark, directory(spark, source_dir), notices(spark, source_dir), root)
+
+
+def dataset_health(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Refresh, then report presence and row count of every published table and view."""
+    root = target_root or _run_folder(spark, "published")
+    pipeline.full_refresh(spark, directory(spark, source_dir), notices(spark, source_dir), root).collect()
+    return pipeline.dataset_health(spark, root)
+
+
+def staging_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = base_tables(spark, source_dir)
+    return pipeline.staging_csv_roundtrip(spark, tables, _run_folder(spark, "staging-csv"))

@@ -15,7 +15,13 @@ from rxsupply.functions.dates import days_since
 from rxsupply.functions.numeric import percent, rounded_ratio
 from rxsupply.functions.text import fold
 from rxsupply.operators.grouping import count_distinct_folded, group_folded
-from rxsupply.plans.views import current_manufacturer_risk, is_current, multi_package_shortages
+from rxsupply.operators.components import connected_components
+from rxsupply.plans.views import (
+    current_manufacturer_risk,
+    current_package_shortages,
+    is_current,
+    multi_package_shortages,
+)
 
 
 def top_manufacturers(e: DataFrame, n: int = 10) -> DataFrame:
@@ -272,3 +278,81 @@ def company_labeler_mismatch(e: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("product_ndc").alias("products"))
         .orderBy(F.col("rows").desc(), "company_name", "manufacturer")
     )
+
+
+def current_shortage_contacts(e: DataFrame, shortages: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Contacts to call for each package in current shortage, per company spelling group.
+
+    A contact belongs to the package of the base shortage row its ``shortage_id`` names.
+    """
+    contact_packages = contacts.join(shortages.select("shortage_id", "package_ndc"), "shortage_id", "inner").select(
+        "package_ndc", "contact_info"
+    )
+    current = current_package_shortages(e).select("package_ndc", "company_name").distinct()
+    return current.join(contact_packages, "package_ndc", "inner").select(
+        "package_ndc", "company_name", "contact_info"
+    ).distinct()
+
+
+def company_alias_clusters(e: DataFrame) -> DataFrame:
+    """Cluster folded company and labeler names linked through matched shortage rows."""
+    names = e.select(fold("company_name").alias("company"), fold("manufacturer").alias("labeler"))
+    nodes = names.select(F.col("company").alias("node")).unionByName(names.select(F.col("labeler").alias("node")))
+    edges = names.where(F.col("company").isNotNull() & F.col("labeler").isNotNull()).select(
+        F.col("company").alias("src"), F.col("labeler").alias("dst")
+    ).distinct()
+    return connected_components(nodes.where(F.col("node").isNotNull()).distinct(), edges).select(
+        F.col("node").alias("name_key"), F.col("component").alias("cluster_key")
+    )
+
+
+# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
+PORTFOLIO_SKETCH_RSD = 0.01
+
+
+def approx_labeler_portfolios(products: DataFrame, packages: DataFrame, rsd: float = PORTFOLIO_SKETCH_RSD) -> DataFrame:
+    """Sketch-estimated distinct products and packages per labeler (case/accent-insensitive).
+
+    Sketches merge map-side, so a labeler holding a large share of the directory costs no
+    more than any other group.
+    """
+    labelled = products.where(F.col("labeler_name").isNotNull()).select(
+        "product_ndc", "labeler_name", fold("labeler_name").alias("labeler_key")
+    )
+    product_counts = labelled.groupBy("labeler_key").agg(
+        F.min("labeler_name").alias("labeler_name"),
+        F.approx_count_distinct("product_ndc", rsd).alias("approx_products"),
+    )
+    package_counts = (
+        packages.select("package_ndc", "product_ndc")
+        .join(labelled.select("product_ndc", "labeler_key"), "product_ndc", "inner")
+        .groupBy("labeler_key")
+        .agg(F.approx_count_distinct("package_ndc", rsd).alias("approx_packages"))
+    )
+    return product_counts.join(package_counts, "labeler_key", "left").select(
+        "labeler_name",
+        F.col("approx_products").cast("bigint"),
+        F.coalesce(F.col("approx_packages"), F.lit(0)).cast("bigint").alias("approx_packages"),
+    )
+
+
+DURATION_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
+# percentile_approx accuracy: rank error at most 1/accuracy of the group size.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_duration_quantiles(e: DataFrame, quantiles=DURATION_QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per status, approximate quantiles of days from posting to update (mergeable sketches)."""
+    rows = e.where(
+        F.col("status").isNotNull() & F.col("initial_posting_date_dt").isNotNull() & F.col("update_date_dt").isNotNull()
+    ).select("status", F.datediff("update_date_dt", "initial_posting_date_dt").cast("bigint").alias("days"))
+    qs = [float(q) for q in quantiles]
+    per_status = rows.groupBy("status").agg(F.percentile_approx("days", qs, accuracy).alias("values"))
+    return per_status.select(
+        "status",
+        F.posexplode("values").alias("i", "days"),
+    ).select(
+        "status",
+        F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("quantile"),
+        F.col("days").cast("bigint"),
+    )
