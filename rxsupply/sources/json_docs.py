@@ -137,3 +137,13 @@ def land(df: DataFrame, path: str) -> DataFrame:
     """Write ingested records as a typed Parquet table and return a reader over it."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ingest_directory_archives(spark: SparkSession, landing: str, target: str, record_ddl: str) -> DataFrame:
+    """Land zipped directory documents as a typed Parquet table (with source file and position)."""
+    return land(read_zipped_json(spark, landing, record_ddl), target)
+
+
+def ingest_envelope_documents(spark: SparkSession, landing: str, target: str, record_ddl: str) -> DataFrame:
+    """Land results-envelope JSON documents as a typed Parquet table (with source file and position)."""
+    return land(read_json_envelope(spark, landing, record_ddl), target)
