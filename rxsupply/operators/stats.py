@@ -24,11 +24,6 @@ def histogram(df: DataFrame, value: str, by: list[str] | None = None) -> DataFra
     return df.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias(_V)).agg(F.count(F.lit(1)).alias(_N))
 
 
-def _rank_value(rank, end_col, total_col):
-    """Smallest value whose cumulative count exceeds the 0-based ``rank``."""
-    return F.min(F.when(F.col(end_col) > rank, F.col(_V)))
-
-
 def describe_histogram(hist: DataFrame, by: list[str] | None = None, quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample std, min, linearly interpolated quantiles and max per group.
 
@@ -68,10 +63,12 @@ def describe_histogram(hist: DataFrame, by: list[str] | None = None, quantiles=(
         aggs.append(F.first(h - lo_rank).alias(f"__fr{tag}"))
         names.append(tag)
     agg = cum.groupBy(*by).agg(*aggs)
+    # Sums are exact integers; only the final divisions are floating point.
     cnt = F.col("count").cast("decimal(38,0)")
-    mean = (F.col("__s1") / cnt).cast("double")
-    var = F.try_divide(cnt * F.col("__s2") - F.col("__s1") * F.col("__s1"), cnt * (cnt - F.lit(1)))
-    std = F.when(F.col("count") >= 2, F.sqrt(var.cast("double")))
+    mean = F.try_divide(F.col("__s1").cast("double"), cnt.cast("double"))
+    spread = (cnt * F.col("__s2") - F.col("__s1") * F.col("__s1")).cast("double")
+    var = F.try_divide(spread, (cnt * (cnt - F.lit(1))).cast("double"))
+    std = F.when(F.col("count") >= 2, F.sqrt(var))
     qcols = []
     for tag in names:
         lo = F.col(f"__lo{tag}").cast("double")
