@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsupply import schemas
-from rxsupply.plans import analytics, dashboard, enrich, normalize, notebook, pipeline, quality, views
+from rxsupply.plans import analytics, dashboard, enrich, models, normalize, notebook, pipeline, quality, views
 from rxsupply.plans import revisions as revision_plans
 from rxsupply.session import work_folder
 from rxsupply.sources.tables import read_source
@@ -483,3 +483,25 @@ def dataset_health(spark: SparkSession, source_dir: str, target_root: str | None
 def staging_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = base_tables(spark, source_dir)
     return pipeline.staging_csv_roundtrip(spark, tables, _run_folder(spark, "staging-csv"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def shortage_risk_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every directory product for the chance of being in current shortage."""
+    ndc = directory(spark, source_dir)
+    prods = normalize.normalize_ndc_products(ndc)
+    pkgs = normalize.normalize_ndc_packages(ndc)
+    s = normalize.shortage_rows(notices(spark, source_dir)).drop("record_no", "contact_info")
+    return models.shortage_risk_scoring(prods, pkgs, enrich.enriched_rows(s, pkgs, prods))
+
+
+def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict days to resolution for currently-short notices, trained on the revision history."""
+    ndc = directory(spark, source_dir)
+    prods = normalize.normalize_ndc_products(ndc)
+    lookup = normalize.normalize_ndc_packages(ndc).select("package_ndc", "product_ndc").join(
+        prods.select("product_ndc", "product_type", "marketing_category", "route"), "product_ndc", "left"
+    )
+    return models.resolution_time_model(revisions(spark, source_dir), lookup)

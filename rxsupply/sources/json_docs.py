@@ -10,14 +10,20 @@ from __future__ import annotations
 import io
 import json
 import os
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# The archive splitter runs in Python workers; ship this module's code with the task so
+# executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RECORD_BATCH = 4096
 _SPLIT_SCHEMA = "source_file string, position bigint, record string"
 
