@@ -42,6 +42,17 @@ def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
     return stages, outputs
 
 
+def join_on_notice(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the notice key with NULL equal to NULL (a NULL posting date is a key value)."""
+    key = ["package_ndc", "initial_posting_date"]
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in key], *[c for c in right.columns if c not in key])
+    cond = None
+    for k in key:
+        test = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = test if cond is None else cond & test
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in key])
+
+
 def _folded_or_missing(c: str):
     return F.coalesce(fold(c), F.lit("(missing)"))
 
@@ -135,7 +146,7 @@ def resolution_examples(revisions: DataFrame) -> DataFrame:
         F.min(F.struct("period_no", "valid_from")).alias("c")
     )
     resolved = periods.where(F.col("status") == STATUS_RESOLVED).select(*key, "period_no", F.col("valid_from").alias("resolved_on"))
-    pairs = current.join(resolved, key).where(F.col("period_no") > F.col("c.period_no"))
+    pairs = join_on_notice(current, resolved).where(F.col("period_no") > F.col("c.period_no"))
     first = pairs.groupBy(*key).agg(F.min(F.struct("period_no", "resolved_on")).alias("r"), F.first("c").alias("c"))
     return first.select(
         *key,
@@ -197,15 +208,20 @@ def resolution_time_model(revisions: DataFrame, lookup: DataFrame) -> DataFrame:
     feats = notice_features(state, lookup)
     examples = resolution_examples(revisions)
     key = ["package_ndc", "initial_posting_date"]
-    labelled = feats.join(examples, key, "inner").select("*", holdout_flag("package_ndc").alias("held_out"))
+    labelled = join_on_notice(feats, examples).select("*", holdout_flag("package_ndc").alias("held_out"))
     train = labelled.where(~F.col("held_out")).checkpoint(eager=True)
     cat_stages, cat_vecs = _categorical_stages(RESOLUTION_CATEGORICAL)
     assembler = VectorAssembler(inputCols=cat_vecs + RESOLUTION_NUMERIC, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="days_to_resolve", maxIter=30, maxDepth=4, seed=SEED)
+    # Few examples per category level: shallow trees and a small learning rate generalize best.
+    gbt = GBTRegressor(
+        featuresCol="features", labelCol="days_to_resolve", maxIter=20, maxDepth=2, stepSize=0.05, seed=SEED
+    )
     model = Pipeline(stages=cat_stages + [assembler, gbt]).fit(train)
     current_keys = state.where(fold("status") == F.lit(STATUS_CURRENT.lower())).select(*key, F.lit(True).alias("is_current"))
-    targets = feats.join(current_keys, key, "left").join(
-        labelled.select(*key, "current_since", "days_to_resolve", "held_out"), key, "left"
+    targets = join_on_notice(
+        join_on_notice(feats, current_keys, "left"),
+        labelled.select(*key, "current_since", "days_to_resolve", "held_out"),
+        "left",
     ).where(F.col("is_current").isNotNull() | F.col("days_to_resolve").isNotNull())
     scored = model.transform(targets)
     return scored.select(

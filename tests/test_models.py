@@ -17,7 +17,8 @@ def test_risk_scores_rank_held_out_products_better_than_chance(spark, data_dir):
 
 
 def test_resolution_model_covers_current_notices_and_beats_the_mean(spark, data_dir):
-    d = os.path.join(data_dir, "sf0.01")
+    # sf0.1: enough resolved notices (about 70) in the held-out bucket to measure error.
+    d = os.path.join(data_dir, "sf0.1")
     scored = jobs.resolution_time_model(spark, d).checkpoint()
     assert scored.where("predicted_days < 0").count() == 0
     current = scored.where("currently_short").count()
@@ -27,4 +28,4 @@ def test_resolution_model_covers_current_notices_and_beats_the_mean(spark, data_
     want = current_notices(jobs.revisions(spark, d)).where(fold("status") == "current").count()
     assert current == want
     model_mae, mean_mae = models.holdout_mae(scored)
-    assert model_mae <= mean_mae * 1.10
+    assert model_mae < mean_mae
