@@ -66,24 +66,56 @@ def wide_join(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- base tables
 
 
-def normalize_ndc_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return products(spark, source_dir)
+def _write_table(spark: SparkSession, df: DataFrame, name: str, target_root: str | None) -> DataFrame:
+    """Overwrite base table ``name`` under ``target_root`` and return a reader over it."""
+    root = target_root or _run_folder(spark, "base-tables")
+    path = f"{root.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
-def normalize_ndc_packages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return packages(spark, source_dir)
+def _write_audit(spark: SparkSession, source_dir: str, name: str, target_root: str | None) -> None:
+    """Record rows dropped by key cleaning and by dedupe next to the table."""
+    root = target_root or _run_folder(spark, "base-tables")
+    audit = quality.cleaning_audit(directory(spark, source_dir), notices(spark, source_dir))
+    audit.where(audit.table_name == name).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}_cleaning_audit")
 
 
-def normalize_shortages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return normalize.normalize_shortages(notices(spark, source_dir))
+def normalize_ndc_products(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Write the product base table (and its cleaning audit); return the written table."""
+    root = target_root or _run_folder(spark, "base-tables")
+    _write_audit(spark, source_dir, "raw_ndc", root)
+    return _write_table(spark, products(spark, source_dir), "raw_ndc", root)
 
 
-def normalize_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return normalize.normalize_contacts(notices(spark, source_dir))
+def normalize_ndc_packages(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Write the package base table (and its cleaning audit); return the written table."""
+    root = target_root or _run_folder(spark, "base-tables")
+    _write_audit(spark, source_dir, "raw_ndc_packaging", root)
+    return _write_table(spark, packages(spark, source_dir), "raw_ndc_packaging", root)
 
 
-def enrich_shortages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enriched(spark, source_dir, ids=True)
+def normalize_shortages(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Write the shortage base table; return the written table."""
+    return _write_table(spark, normalize.normalize_shortages(notices(spark, source_dir)), "raw_drug_shortages", target_root)
+
+
+def normalize_contacts(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Write the contact table (linked to base shortage ids); return the written table."""
+    return _write_table(spark, normalize.normalize_contacts(notices(spark, source_dir)), "shortage_contacts", target_root)
+
+
+def enrich_shortages(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Overwrite the enriched table and check it has one row per base shortage row."""
+    ndc = directory(spark, source_dir)
+    prods = normalize.normalize_ndc_products(ndc)
+    pkgs = normalize.normalize_ndc_packages(ndc)
+    shortages = normalize.normalize_shortages(notices(spark, source_dir))
+    written = _write_table(spark, enrich.enrich_shortages(shortages, pkgs, prods), "shortages_with_ndc", target_root)
+    expected, got = shortages.count(), written.count()
+    if expected != got:
+        raise ValueError(f"enriched table has {got} rows, expected {expected}")
+    return written
 
 
 def products_wide(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,7 +432,10 @@ def late_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def notice_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revision_plans.status_periods(revisions(spark, source_dir))
+    """Status periods per notice, maintained incrementally from the landed feed."""
+    run = _run_folder(spark, "status-history")
+    stream_jobs.maintain_status_history(_feed(spark, source_dir), f"{run}/feed", f"{run}/periods", f"{run}/checkpoint")
+    return stream_jobs.latest_snapshot(spark, f"{run}/periods", stream_jobs.PERIODS_DDL)
 
 
 def daily_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:

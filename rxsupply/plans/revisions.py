@@ -35,6 +35,7 @@ NOTICE_FIELDS = [
     "dosage_form",
 ]
 FEED_COLUMNS = ["revision_id", "batch_id", "landed_at"] + NOTICE_FIELDS
+PERIOD_COLUMNS = ["package_ndc", "initial_posting_date", "period_no", "status", "valid_from", "valid_to", "versions"]
 
 
 def keyed_revisions(revisions: DataFrame) -> DataFrame:

@@ -79,3 +79,18 @@ def test_enriched_feed_has_every_kept_row_once(spark, data_dir, scratch):
     got = spark.read.parquet(sink)
     want = sj.enrich_revisions(revisions, lookup)
     assert normalize_rows(got.select(*sj.ENRICHED_FEED_COLUMNS).collect()) == normalize_rows(want.collect())
+
+
+def test_status_history_maintained_batch_by_batch_equals_full_recompute(spark, data_dir, scratch):
+    from rxsupply.plans.revisions import status_periods
+
+    revisions, parts = _land_in_three(spark, data_dir, scratch)
+    landing = os.path.join(scratch, "landing")
+    feed_hist, periods, ckpt = (os.path.join(scratch, p) for p in ("feed", "periods", "ckpt"))
+    _land(parts[1], landing, "part-1")
+    sj.maintain_status_history(feed_stream(spark, landing), feed_hist, periods, ckpt)
+    _land(parts[0], landing, "part-0")
+    _land(parts[2], landing, "part-2")
+    sj.maintain_status_history(feed_stream(spark, landing, max_files_per_trigger=1), feed_hist, periods, ckpt)
+    got = sj.latest_snapshot(spark, periods, sj.PERIODS_DDL)
+    assert normalize_rows(got.collect()) == normalize_rows(status_periods(revisions).collect())
