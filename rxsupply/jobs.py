@@ -49,11 +49,10 @@ def enriched(spark: SparkSession, source_dir: str, ids: bool = True) -> DataFram
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
     pkgs = normalize.normalize_ndc_packages(ndc)
+    s = normalize.shortage_rows(notices(spark, source_dir)).drop("contact_info")
     if ids:
-        s = normalize.normalize_shortages(notices(spark, source_dir))
         return enrich.enrich_shortages(s, pkgs, prods)
-    s = normalize.shortage_rows(notices(spark, source_dir))
-    return enrich.enriched_rows(s.drop("record_no", "contact_info"), pkgs, prods)
+    return enrich.enriched_rows(s.drop("record_no"), pkgs, prods)
 
 
 def wide_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,9 +109,9 @@ def enrich_shortages(spark: SparkSession, source_dir: str, target_root: str | No
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
     pkgs = normalize.normalize_ndc_packages(ndc)
-    shortages = normalize.normalize_shortages(notices(spark, source_dir))
-    written = _write_table(spark, enrich.enrich_shortages(shortages, pkgs, prods), "shortages_with_ndc", target_root)
-    expected, got = shortages.count(), written.count()
+    rows = normalize.shortage_rows(notices(spark, source_dir)).drop("contact_info")
+    written = _write_table(spark, enrich.enrich_shortages(rows, pkgs, prods), "shortages_with_ndc", target_root)
+    expected, got = rows.count(), written.count()
     if expected != got:
         raise ValueError(f"enriched table has {got} rows, expected {expected}")
     return written

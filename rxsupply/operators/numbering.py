@@ -9,6 +9,7 @@ partition count) supplies each partition's starting offset through a broadcast j
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,12 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str) -> DataF
     the numbers are stable across recomputation and executor loss.
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order_by).withColumn(_POS, F.monotonically_increasing_id())
+    # The range sort samples its input in a separate job; keep the input so the sample and
+    # the sort do not both recompute it.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = kept.orderBy(*order_by).withColumn(_POS, F.monotonically_increasing_id())
     stable = ordered.checkpoint(eager=True)
+    kept.unpersist()
 
     parts = stable.rdd.getNumPartitions()
     if parts > MAX_OFFSET_ROWS:

@@ -46,12 +46,13 @@ def _product_side(products: DataFrame) -> DataFrame:
 def enriched_rows(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
     """The enriched columns without renumbering.
 
-    ``shortages`` is the shortage base table (with or without ``shortage_id``). If it
-    carries ``shortage_id`` that load id is kept under the same name; otherwise the column
-    is absent, which suits analyses that never look at ids and saves the numbering pass.
+    ``shortages`` is the shortage base table, or cleaned shortage rows that carry
+    ``record_no`` instead of ids. A ``shortage_id`` (load id) or ``record_no`` present on the
+    input is kept under the same name; without either, analyses that never look at ids skip
+    the numbering pass entirely.
     """
     s = shortages.select(
-        *(["shortage_id"] if "shortage_id" in shortages.columns else []),
+        *[c for c in ("shortage_id", "record_no") if c in shortages.columns],
         "package_ndc",
         F.col("generic_name").alias("shortage_generic_name"),
         "company_name",
@@ -68,15 +69,20 @@ def enriched_rows(shortages: DataFrame, packages: DataFrame, products: DataFrame
         _product_side(products), "product_ndc", "left"
     )
     cols = [c for c in ENRICHED_COLUMNS if c in joined.columns]
-    return joined.select(*cols)
+    return joined.select(*cols, *(["record_no"] if "record_no" in joined.columns else []))
 
 
 def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
-    """``shortages_with_ndc``: enriched rows renumbered 1..N by package, ties by load id."""
+    """``shortages_with_ndc``: enriched rows renumbered 1..N by package, ties by load order.
+
+    Load ids follow record order, so cleaned rows that still carry ``record_no`` can be
+    renumbered directly, without first computing their load ids.
+    """
     rows = enriched_rows(shortages, packages, products)
+    tie = "record_no" if "record_no" in rows.columns else "shortage_id"
     renumbered = number_rows(
-        rows.withColumnRenamed("shortage_id", "load_id"),
-        [F.col("package_ndc"), F.col("load_id")],
+        rows.withColumnRenamed(tie, "__load_order").drop("shortage_id"),
+        [F.col("package_ndc"), F.col("__load_order")],
         "shortage_id",
     )
     return renumbered.select(*ENRICHED_COLUMNS)

@@ -57,14 +57,19 @@ def match_flag_counts(joined: DataFrame) -> DataFrame:
 def shortage_frequencies(joined: DataFrame, n: int = 10) -> DataFrame:
     """All statuses with counts, and the top ``n`` categories, dosage forms and companies.
 
-    The four columns are stacked into ``(column_name, value)`` pairs in one scan; the top-n
-    per column is a ranked window whose limit Spark applies inside each task before the
-    shuffle, so no column's full value list lands in one task.
+    The three top-n columns are stacked into ``(column_name, value)`` pairs in one scan and
+    ranked with a plain ``rank <= n`` filter, which Spark applies inside each task before
+    the shuffle, so no column's full list of values lands in one task.
     """
+    statuses = (
+        joined.where(F.col("status").isNotNull())
+        .groupBy(F.col("status").alias("value"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit("status").alias("column_name"), "value", "row_count")
+    )
     stacked = joined.select(
         F.explode(
             F.array(
-                F.struct(F.lit("status").alias("column_name"), F.col("status").alias("value")),
                 F.struct(F.lit("therapeutic_category").alias("column_name"), list_text("therapeutic_category").alias("value")),
                 F.struct(F.lit("dosage_form").alias("column_name"), F.col("dosage_form").alias("value")),
                 F.struct(F.lit("company_name").alias("column_name"), F.col("company_name").alias("value")),
@@ -73,8 +78,8 @@ def shortage_frequencies(joined: DataFrame, n: int = 10) -> DataFrame:
     ).select("s.column_name", "s.value").where(F.col("value").isNotNull())
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
     w = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value"))
-    ranked = counts.withColumn("__rank", F.row_number().over(w))
-    return ranked.where((F.col("column_name") == "status") | (F.col("__rank") <= n)).drop("__rank")
+    top = counts.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n).drop("__rank")
+    return statuses.unionByName(top)
 
 
 def manufacturer_status_matrix(joined: DataFrame, n: int = 10) -> DataFrame:
