@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rxsupply.functions.dates import parse_date
 from rxsupply.functions.text import list_text
+from rxsupply.operators.frequencies import crosstab, keep_top_groups, top_values_per_group, value_counts
 from rxsupply.operators.stats import describe_histogram, histogram
 from rxsupply.plans.normalize import PRODUCTS_WIDE_COLUMNS
 
@@ -40,12 +41,7 @@ def product_null_profile(products_wide: DataFrame) -> DataFrame:
 
 def packages_per_product(packages_wide: DataFrame, n: int = 5) -> DataFrame:
     """Products with the most package rows in the uncleaned package table."""
-    return (
-        packages_wide.groupBy("product_ndc")
-        .agg(F.count(F.lit(1)).alias("package_rows"))
-        .orderBy(F.col("package_rows").desc(), F.col("product_ndc"))
-        .limit(n)
-    )
+    return value_counts(packages_wide, "product_ndc", n, name="product_ndc").withColumnRenamed("row_count", "package_rows")
 
 
 def match_flag_counts(joined: DataFrame) -> DataFrame:
@@ -61,12 +57,7 @@ def shortage_frequencies(joined: DataFrame, n: int = 10) -> DataFrame:
     ranked with a plain ``rank <= n`` filter, which Spark applies inside each task before
     the shuffle, so no column's full list of values lands in one task.
     """
-    statuses = (
-        joined.where(F.col("status").isNotNull())
-        .groupBy(F.col("status").alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit("status").alias("column_name"), "value", "row_count")
-    )
+    statuses = value_counts(joined, "status").select(F.lit("status").alias("column_name"), "value", "row_count")
     stacked = joined.select(
         F.explode(
             F.array(
@@ -77,32 +68,15 @@ def shortage_frequencies(joined: DataFrame, n: int = 10) -> DataFrame:
         ).alias("s")
     ).select("s.column_name", "s.value").where(F.col("value").isNotNull())
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
-    w = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value"))
-    top = counts.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n).drop("__rank")
+    top = top_values_per_group(counts, "column_name", "row_count", "value", n)
     return statuses.unionByName(top)
 
 
 def manufacturer_status_matrix(joined: DataFrame, n: int = 10) -> DataFrame:
-    """Row counts for each of the ``n`` busiest companies by each status seen among them (0-filled).
-
-    The status list is a bounded scalar subquery (distinct statuses of the chosen companies),
-    expanded per company; no join pairs rows with each other.
-    """
-    companies = (
-        joined.where(F.col("company_name").isNotNull())
-        .groupBy("company_name")
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .orderBy(F.col("__rows").desc(), F.col("company_name"))
-        .limit(n)
-        .select("company_name")
-    )
-    rows = joined.join(F.broadcast(companies), "company_name", "left_semi").where(F.col("status").isNotNull())
-    pair_counts = rows.groupBy("company_name", "status").agg(F.count(F.lit(1)).alias("row_count"))
-    statuses = rows.select(F.array_sort(F.collect_set("status")).alias("s")).scalar()
-    grid = companies.select("company_name", F.explode(statuses).alias("status"))
-    return grid.join(pair_counts, ["company_name", "status"], "left").select(
-        "company_name", "status", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
-    )
+    """Row counts for each of the ``n`` busiest companies by each status seen among them (0-filled)."""
+    rows = keep_top_groups(joined, "company_name", n)
+    companies = value_counts(joined, "company_name", n, name="company_name").select("company_name")
+    return crosstab(rows, "company_name", "status", row_order=companies)
 
 
 def duration_summary(joined: DataFrame) -> DataFrame:

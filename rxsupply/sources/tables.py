@@ -38,3 +38,53 @@ def read_parquet(spark: SparkSession, path: str, ddl: str | None = None) -> Data
     if ddl is not None:
         reader = reader.schema(ddl)
     return reader.parquet(path)
+
+
+def append_table(df: DataFrame, path: str, batch_rows: int | None = None) -> int:
+    """Append ``df`` to the Parquet table at ``path`` and return the number of rows appended.
+
+    The count is gathered by an ``Observation`` during the write itself (no second pass).
+    ``batch_rows`` caps rows per output file, the file-based analogue of insert batches.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("append_table")
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if batch_rows:
+        writer = writer.option("maxRecordsPerFile", str(batch_rows))
+    writer.parquet(path)
+    return int(seen.get["rows"])
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Drop-and-rebuild a table from a query: overwrite ``path`` and return a reader over it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, source: str, query: str | None = None, args: dict | None = None) -> DataFrame:
+    """A catalog table or view by name, a Parquet path, or a SQL query with bound parameters.
+
+    With ``query``, ``source`` names the view the query reads (registered from the path or
+    table) and ``args`` are bound as named parameters (``:name``), never spliced into text.
+    """
+    if "/" in source or source.endswith(".parquet"):
+        df = spark.read.parquet(source)
+        view = "source_table"
+    else:
+        df = spark.table(source)
+        view = source
+    if query is None:
+        return df
+    df.createOrReplaceTempView(view)
+    return spark.sql(query, args=args or {})
+
+
+def create_tables(spark: SparkSession, root: str, tables: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Create the published tables empty and typed under ``root`` (replacing earlier contents)."""
+    out = {}
+    for name, ddl in (tables or schemas.TABLES).items():
+        path = f"{root.rstrip('/')}/{name}"
+        spark.createDataFrame([], ddl).write.mode("overwrite").parquet(path)
+        out[name] = spark.read.schema(ddl).parquet(path)
+    return out

@@ -105,3 +105,27 @@ def test_corrupt_archive_fails_the_job(spark, scratch):
         fh.write(b"PK\x03\x04 this is not a zip archive")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_zipped_json(spark, scratch, DIR_DDL).collect()
+
+
+def test_table_helpers_append_count_materialize_and_bind_parameters(spark, scratch):
+    from rxsupply.sources.tables import append_table, create_tables, materialize, read_table
+
+    created = create_tables(spark, os.path.join(scratch, "published"))
+    assert set(created) == set(schemas.TABLES) and all(df.count() == 0 for df in created.values())
+    assert created["shortage_contacts"].schema == spark.createDataFrame([], schemas.SHORTAGE_CONTACTS).schema
+
+    path = os.path.join(scratch, "contacts")
+    df = spark.createDataFrame(AWKWARD, schemas.SHORTAGE_CONTACTS)
+    assert append_table(df, path, batch_rows=2) == 7
+    assert append_table(df.limit(3), path) == 3
+    assert spark.read.parquet(path).count() == 10
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) >= 5
+
+    rebuilt = materialize(spark.read.parquet(path).where("contact_id <= 2"), os.path.join(scratch, "small"))
+    assert rebuilt.count() == 4
+    # A value that would break a spliced query is bound as a parameter instead.
+    hostile = "x' OR '1'='1"
+    got = read_table(spark, path, "SELECT count(*) AS n FROM source_table WHERE contact_info = :v", {"v": hostile})
+    assert got.first()["n"] == 0
+    got = read_table(spark, path, "SELECT count(*) AS n FROM source_table WHERE shortage_id = :s", {"s": 1})
+    assert got.first()["n"] == 4
