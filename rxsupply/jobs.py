@@ -539,3 +539,14 @@ def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
         prods.select("product_ndc", "product_type", "marketing_category", "route"), "product_ndc", "left"
     )
     return models.resolution_time_model(revisions(spark, source_dir), lookup)
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def therapeutic_area_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.therapeutic_area_exposure(notices(spark, source_dir), packages(spark, source_dir))
+
+
+def reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.reason_breakdown(revision_plans.current_notices(revisions(spark, source_dir)))

@@ -356,3 +356,45 @@ def approx_duration_quantiles(e: DataFrame, quantiles=DURATION_QUANTILES, accura
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("quantile"),
         F.col("days").cast("bigint"),
     )
+
+
+def therapeutic_area_exposure(notices: DataFrame, packages: DataFrame) -> DataFrame:
+    """Current shortages by therapeutic area, with company, package and product counts.
+
+    A notice listing several areas counts once in each; areas group ignoring case and accents.
+    """
+    from rxsupply.functions.classify import fold_status
+    from rxsupply.functions.text import clean_key, empty_to_null
+
+    rows = notices.select(
+        clean_key("package_ndc").alias("package_ndc"),
+        empty_to_null("company_name").alias("company_name"),
+        fold_status(empty_to_null("status")).alias("status"),
+        F.explode("therapeutic_category").alias("therapeutic_area"),
+    ).where(F.col("package_ndc").isNotNull() & is_current() & F.col("therapeutic_area").isNotNull())
+    matched = rows.join(packages.select("package_ndc", "product_ndc"), "package_ndc", "left")
+    grouped = group_folded(
+        matched,
+        folded=["therapeutic_area"],
+        aggs=[
+            F.count(F.lit(1)).alias("current_shortages"),
+            count_distinct_folded("company_name").alias("companies"),
+            F.count_distinct("package_ndc").alias("packages"),
+            F.count_distinct("product_ndc").alias("products"),
+        ],
+    )
+    return grouped.select("therapeutic_area", "current_shortages", "companies", "packages", "products").orderBy(
+        F.col("current_shortages").desc(), "therapeutic_area"
+    )
+
+
+def reason_breakdown(current_state: DataFrame) -> DataFrame:
+    """Notices whose newest version is current, by stated shortage reason and availability."""
+    from rxsupply.functions.classify import fold_status
+
+    rows = current_state.where(fold_status("status") == F.lit("Current"))
+    return (
+        rows.groupBy("shortage_reason", "availability")
+        .agg(F.count(F.lit(1)).alias("notices"), count_distinct_folded("company_name").alias("companies"))
+        .orderBy(F.col("notices").desc(), "shortage_reason", "availability")
+    )
