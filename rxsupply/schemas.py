@@ -1,7 +1,7 @@
 """Declared schemas of the landed sources and of the published tables.
 
 Every read declares its schema (no inference), and every published table is projected onto
-its declared column list so downstream readers see a stable contract.
+its declared column list so downstream readers always see the same columns and types.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows they never saw in training."""
+"""Models are measured on held-out rows they never saw in training."""
 
 import os
 
