@@ -472,7 +472,7 @@ def streaming_notice_enrichment(spark: SparkSession, source_dir: str) -> DataFra
     """Enrich the feed as it lands into an append-only table, then read that table."""
     run = _run_folder(spark, "enriched-feed")
     stream_jobs.enrich_feed(_feed(spark, source_dir), _lookup(spark, source_dir), f"{run}/rows", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/rows").select(*stream_jobs.ENRICHED_FEED_COLUMNS)
+    return stream_jobs.read_enriched_feed(spark, f"{run}/rows")
 
 
 def _current_state_run(spark: SparkSession, source_dir: str) -> str:

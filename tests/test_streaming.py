@@ -76,7 +76,10 @@ def test_enriched_feed_has_every_kept_row_once(spark, data_dir, scratch):
     _land(revisions, landing, "all")
     sj.enrich_feed(feed_stream(spark, landing), lookup, sink, ckpt)
     sj.enrich_feed(feed_stream(spark, landing), lookup, sink, ckpt)
-    got = spark.read.parquet(sink)
+    # The broadcast-filtered join gives the same rows as the plain join.
+    small = sj.enrich_revisions(revisions, lookup, key_count=1)
+    assert normalize_rows(small.collect()) == normalize_rows(sj.enrich_revisions(revisions, lookup).collect())
+    got = sj.read_enriched_feed(spark, sink)
     want = sj.enrich_revisions(revisions, lookup)
     assert normalize_rows(got.select(*sj.ENRICHED_FEED_COLUMNS).collect()) == normalize_rows(want.collect())
 
