@@ -355,7 +355,21 @@ def unmatched_sample(spark: SparkSession, source_dir: str, n: int = 15) -> DataF
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.table_row_counts(base_tables(spark, source_dir))
+    """Row counts of the published tables; ids do not change counts, so none are assigned."""
+    ndc = directory(spark, source_dir)
+    prods = normalize.normalize_ndc_products(ndc)
+    pkgs = normalize.normalize_ndc_packages(ndc)
+    rows = normalize.shortage_rows(notices(spark, source_dir))
+    pairs = rows.where(rows.contact_info.isNotNull() & (rows.contact_info != "")).select("package_ndc", "contact_info").distinct()
+    return quality.table_row_counts(
+        {
+            "raw_ndc": prods,
+            "raw_ndc_packaging": pkgs,
+            "raw_drug_shortages": rows,
+            "shortage_contacts": pairs,
+            "shortages_with_ndc": enrich.enriched_rows(rows.drop("record_no", "contact_info"), pkgs, prods),
+        }
+    )
 
 
 def non_empty_check(spark: SparkSession, source_dir: str) -> DataFrame:
