@@ -313,21 +313,23 @@ def manufacturer_exposure(spark: SparkSession, source_dir: str, n: int = 10) ->
 # ---------------------------------------------------------------- quality and health
 
 
-def base_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The four base tables and the enriched table, built from one read of each source."""
+def base_tables(spark: SparkSession, source_dir: str, with_enriched: bool = True) -> dict[str, DataFrame]:
+    """The four base tables (and the enriched table), built from one read of each source."""
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
     pkgs = normalize.normalize_ndc_packages(ndc)
     numbered = normalize.numbered_shortages(notices(spark, source_dir))
     shortages = numbered.select(*schemas.column_names(schemas.RAW_DRUG_SHORTAGES))
     contacts = normalize.normalize_contacts(None, numbered)
-    return {
+    tables = {
         "raw_ndc": prods,
         "raw_ndc_packaging": pkgs,
         "raw_drug_shortages": shortages,
         "shortage_contacts": contacts,
-        "shortages_with_ndc": enrich.enrich_shortages(shortages, pkgs, prods),
     }
+    if with_enriched:
+        tables["shortages_with_ndc"] = enrich.enrich_shortages(shortages, pkgs, prods)
+    return tables
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -529,7 +531,7 @@ def dataset_health(spark: SparkSession, source_dir: str, target_root: str | None
 
 
 def staging_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = base_tables(spark, source_dir)
+    tables = base_tables(spark, source_dir, with_enriched=False)
     return pipeline.staging_csv_roundtrip(spark, tables, _run_folder(spark, "staging-csv"))
 
 
