@@ -164,7 +164,7 @@ def notice_features(notices: DataFrame, lookup: DataFrame) -> DataFrame:
         "initial_posting_date",
         "company_name",
         fold("company_name").alias("company_key"),
-        F.coalesce(fold(F.element_at("therapeutic_category", 1)), F.lit("(missing)")).alias("therapeutic_area"),
+        F.coalesce(fold(F.try_element_at("therapeutic_category", F.lit(1))), F.lit("(missing)")).alias("therapeutic_area"),
         _folded_or_missing("dosage_form").alias("notice_form"),
         _folded_or_missing("shortage_reason").alias("shortage_reason"),
         F.coalesce(F.datediff(parse_date("update_date"), posted), F.lit(0)).cast("double").alias("posting_age_days"),
