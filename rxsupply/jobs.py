@@ -566,3 +566,11 @@ def therapeutic_area_exposure(spark: SparkSession, source_dir: str) -> DataFrame
 
 def reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.reason_breakdown(revision_plans.current_notices(revisions(spark, source_dir)))
+
+
+def labeler_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    ndc = directory(spark, source_dir)
+    labelers = normalize.normalize_ndc_packages(ndc).select("package_ndc", "product_ndc").join(
+        normalize.normalize_ndc_products(ndc).select("product_ndc", "labeler_name"), "product_ndc", "inner"
+    )
+    return revision_plans.labeler_risk_trend(revisions(spark, source_dir), labelers)

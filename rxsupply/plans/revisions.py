@@ -160,3 +160,53 @@ def batch_summary(history: DataFrame) -> DataFrame:
         )
         .orderBy("batch_id")
     )
+
+
+def labeler_risk_trend(revisions: DataFrame, labelers: DataFrame) -> DataFrame:
+    """Per labeler, notices whose newest landed version is current, after each day it changes.
+
+    ``labelers`` maps ``package_ndc`` to ``labeler_name`` (directory labeler of the package).
+    For each notice, a running newest-version over its rows in landing order gives the state
+    at the end of each landing day; a +1/-1 delta is emitted when that state enters or leaves
+    Current, deltas are summed per labeler and day, and a running sum over the labeler's days
+    gives its count. Only days on which a labeler's count changes are reported.
+    """
+    from rxsupply.operators.grouping import folded_key
+    from rxsupply.functions.text import fold
+
+    d = parse_date("update_date")
+    version = F.struct(d.isNotNull().alias("dated"), d.alias("d"), F.col("landed_at"), F.col("revision_id"))
+    rows = keyed_revisions(revisions).select(
+        *NOTICE_KEY,
+        landing_day("landed_at").alias("landing_date"),
+        "landed_at",
+        "revision_id",
+        fold_status("status").alias("status"),
+        version.alias("v"),
+    )
+    arrival = Window.partitionBy(*NOTICE_KEY).orderBy("landed_at", "revision_id")
+    running = rows.withColumn(
+        "state", F.max_by("status", "v").over(arrival.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    end_of_day = Window.partitionBy(*NOTICE_KEY, "landing_date").orderBy(F.col("landed_at").desc(), F.col("revision_id").desc())
+    daily = running.withColumn("__last", F.row_number().over(end_of_day)).where(F.col("__last") == 1)
+    by_day = Window.partitionBy(*NOTICE_KEY).orderBy("landing_date")
+    current = F.coalesce(F.col("state") == F.lit("Current"), F.lit(False)).cast("int")
+    deltas = daily.select(
+        *NOTICE_KEY,
+        "landing_date",
+        (current - F.coalesce(F.lag(current).over(by_day), F.lit(0))).alias("delta"),
+    ).where(F.col("delta") != 0)
+    named = labelers.where(F.col("labeler_name").isNotNull()).select(
+        "package_ndc", "labeler_name", fold("labeler_name").alias(folded_key("labeler_name"))
+    )
+    with_labeler = deltas.join(named, "package_ndc", "inner")
+    shown = named.groupBy(folded_key("labeler_name")).agg(F.min("labeler_name").alias("labeler_name"))
+    per_day = with_labeler.groupBy(folded_key("labeler_name"), "landing_date").agg(F.sum("delta").alias("change"))
+    over_days = Window.partitionBy(folded_key("labeler_name")).orderBy("landing_date").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    trend = per_day.where(F.col("change") != 0).withColumn("current_notices", F.sum("change").over(over_days))
+    return trend.join(shown, folded_key("labeler_name"), "inner").select(
+        "labeler_name", "landing_date", F.col("current_notices").cast("bigint"), F.col("change").cast("bigint")
+    )
