@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=job_names())
     run.add_argument("--source", required=True, help="folder holding the landed .parquet tables")
-    run.add_argument("--out", help="output folder (required for parquet and csv)")
+    run.add_argument("--out", help="new output folder (required for parquet and csv; must not exist)")
     run.add_argument("--format", choices=("parquet", "csv", "show"), default="show")
     run.add_argument("--master", help="start a local session with this master, e.g. local[*]")
     args = parser.parse_args(argv)
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     elif not args.out:
         parser.error("--out is required for parquet and csv output")
     elif args.format == "parquet":
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         from rxsupply.sources.csv_staging import write_csv
 

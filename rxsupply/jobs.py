@@ -66,10 +66,10 @@ def wide_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_table(spark: SparkSession, df: DataFrame, name: str, target_root: str | None) -> DataFrame:
-    """Overwrite base table ``name`` under ``target_root`` and return a reader over it."""
+    """Write base table ``name`` into a new folder under ``target_root``; return a reader over it."""
     root = target_root or _run_folder(spark, "base-tables")
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
@@ -77,7 +77,7 @@ def _write_audit(spark: SparkSession, source_dir: str, name: str, target_root: s
     """Record rows dropped by key cleaning and by dedupe next to the table."""
     root = target_root or _run_folder(spark, "base-tables")
     audit = quality.cleaning_audit(directory(spark, source_dir), notices(spark, source_dir))
-    audit.where(audit.table_name == name).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}_cleaning_audit")
+    audit.where(audit.table_name == name).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}_cleaning_audit")
 
 
 def normalize_ndc_products(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def normalize_contacts(spark: SparkSession, source_dir: str, target_root: str |
 
 
 def enrich_shortages(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
-    """Overwrite the enriched table and check it has one row per base shortage row."""
+    """Write the enriched table (a fresh table each run) and check it has one row per shortage row."""
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
     pkgs = normalize.normalize_ndc_packages(ndc)

@@ -38,7 +38,7 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -140,8 +140,8 @@ def read_json_envelope(spark: SparkSession, path: str, record_ddl: str, pattern:
 
 
 def land(df: DataFrame, path: str) -> DataFrame:
-    """Write ingested records as a typed Parquet table and return a reader over it."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ingested records as a typed Parquet table in a new folder; return a reader over it."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -29,7 +29,8 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*cols)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` to a new folder (appending with ``mode="append"``); nothing is deleted."""
     df.write.mode(mode).parquet(path)
 
 
@@ -57,8 +58,12 @@ def append_table(df: DataFrame, path: str, batch_rows: int | None = None) -> int
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Drop-and-rebuild a table from a query: overwrite ``path`` and return a reader over it."""
-    df.write.mode("overwrite").parquet(path)
+    """Build a table from a query into the new folder ``path`` and return a reader over it.
+
+    Rebuilding means writing a fresh folder (for example a new run folder) and pointing
+    readers at it; an existing folder is never deleted, so an existing ``path`` is an error.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -81,10 +86,10 @@ def read_table(spark: SparkSession, source: str, query: str | None = None, args:
 
 
 def create_tables(spark: SparkSession, root: str, tables: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Create the published tables empty and typed under ``root`` (replacing earlier contents)."""
+    """Create the published tables empty and typed under ``root`` (which must not hold them yet)."""
     out = {}
     for name, ddl in (tables or schemas.TABLES).items():
         path = f"{root.rstrip('/')}/{name}"
-        spark.createDataFrame([], ddl).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([], ddl).write.mode("errorifexists").parquet(path)
         out[name] = spark.read.schema(ddl).parquet(path)
     return out

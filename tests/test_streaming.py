@@ -97,3 +97,17 @@ def test_status_history_maintained_batch_by_batch_equals_full_recompute(spark, d
     sj.maintain_status_history(feed_stream(spark, landing, max_files_per_trigger=1), feed_hist, periods, ckpt)
     got = sj.latest_snapshot(spark, periods, sj.PERIODS_DDL)
     assert normalize_rows(got.collect()) == normalize_rows(status_periods(revisions).collect())
+
+
+def test_replayed_micro_batch_replaces_its_earlier_attempt_without_deleting(spark, scratch):
+    root = os.path.join(scratch, "table")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    sj.commit_batch(first, root, 0)
+    sj.commit_batch(spark.createDataFrame([(3, "c")], "id bigint, v string"), root, 1)
+    # micro-batch 1 is replayed after a failure and produces its rows again
+    sj.commit_batch(spark.createDataFrame([(3, "c")], "id bigint, v string"), root, 1)
+    rows = sorted(tuple(r) for r in sj.read_committed(spark, root, "id bigint, v string").collect())
+    assert rows == [(1, "a"), (2, "b"), (3, "c")]
+    assert len([p for p in os.listdir(root) if p.startswith("epoch-")]) == 3
+    newest = sj.read_committed(spark, root, "id bigint, v string", newest_only=True).collect()
+    assert [tuple(r) for r in newest] == [(3, "c")]
