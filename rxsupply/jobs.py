@@ -574,3 +574,7 @@ def labeler_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
         normalize.normalize_ndc_products(ndc).select("product_ndc", "labeler_name"), "product_ndc", "inner"
     )
     return revision_plans.labeler_risk_trend(revisions(spark, source_dir), labelers)
+
+
+def discontinuation_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.discontinuation_calendar(revision_plans.current_notices(revisions(spark, source_dir)))

@@ -398,3 +398,24 @@ def reason_breakdown(current_state: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("notices"), count_distinct_folded("company_name").alias("companies"))
         .orderBy(F.col("notices").desc(), "shortage_reason", "availability")
     )
+
+
+def discontinuation_calendar(current_state: DataFrame) -> DataFrame:
+    """Notices whose newest version is To Be Discontinued, by month of the discontinuation date.
+
+    The date parses by the same two accepted shapes as other dates; notices without a usable
+    date fall in the NULL month. Counts: notices, distinct companies and distinct packages.
+    """
+    from rxsupply.functions.classify import STATUS_TO_BE_DISCONTINUED, fold_status
+    from rxsupply.functions.dates import parse_date
+
+    rows = current_state.where(fold_status("status") == F.lit(STATUS_TO_BE_DISCONTINUED))
+    return (
+        rows.groupBy(F.trunc(parse_date("discontinued_date"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("notices"),
+            count_distinct_folded("company_name").alias("companies"),
+            F.count_distinct("package_ndc").alias("packages"),
+        )
+        .orderBy(F.col("month").asc_nulls_last())
+    )
