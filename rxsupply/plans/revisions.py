@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rxsupply.functions.classify import fold_status
 from rxsupply.functions.dates import parse_date
-from rxsupply.functions.text import clean_key, strip_edges
+from rxsupply.functions.text import clean_key, fold, strip_edges
 from rxsupply.operators.dedupe import keep_first
+from rxsupply.operators.grouping import folded_key
 
 NOTICE_KEY = ["package_ndc", "initial_posting_date"]
 NOTICE_FIELDS = [
@@ -63,11 +64,23 @@ def merge_versions(state: DataFrame, updates: DataFrame) -> DataFrame:
     return current_notices(state.select(*FEED_COLUMNS).unionByName(updates.select(*FEED_COLUMNS)))
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` with NULL equal to NULL; the right side's key columns are dropped."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        test = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = test if cond is None else cond & test
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def late_revisions(revisions: DataFrame) -> DataFrame:
     """Rows that landed after a newer version of the same notice had already landed.
 
-    For each dated row, the earliest landing time among strictly newer versions is a running
-    minimum over the notice's versions ordered newest date first, so no pairs are formed.
+    The earliest landing of each (notice, update date) is an aggregate, so even a notice with
+    a huge number of rows collapses inside each task before the shuffle; a suffix minimum over
+    the notice's (much smaller) list of dates then gives, for every date, the earliest landing
+    of any strictly newer version, which is joined back to the rows.
     """
     rows = keyed_revisions(revisions).select(
         "revision_id",
@@ -76,10 +89,13 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
         "landed_at",
         parse_date("update_date").alias("update_date_dt"),
     ).where(F.col("update_date_dt").isNotNull())
-    neg_day = -F.unix_date("update_date_dt")
-    newer = Window.partitionBy(*NOTICE_KEY).orderBy(neg_day).rangeBetween(Window.unboundedPreceding, -1)
-    with_newer = rows.withColumn("newer_landed_at", F.min("landed_at").over(newer))
-    return with_newer.where(F.col("newer_landed_at") < F.col("landed_at")).select(
+    per_date = rows.groupBy(*NOTICE_KEY, "update_date_dt").agg(F.min("landed_at").alias("first_landed"))
+    newer = Window.partitionBy(*NOTICE_KEY).orderBy(F.col("update_date_dt").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    thresholds = per_date.select(*NOTICE_KEY, "update_date_dt", F.min("first_landed").over(newer).alias("newer_landed_at"))
+    joined = _null_safe_join(rows, thresholds.where(F.col("newer_landed_at").isNotNull()), NOTICE_KEY + ["update_date_dt"])
+    return joined.where(F.col("newer_landed_at") < F.col("landed_at")).select(
         "revision_id", "package_ndc", "initial_posting_date", "landed_at", "update_date_dt", "newer_landed_at"
     )
 
@@ -129,16 +145,20 @@ def daily_landing_counts(revisions: DataFrame) -> DataFrame:
     """Per UTC landing day: batches, rows, distinct notices, and redelivered rows.
 
     A redelivered row repeats, in every notice column, a row that landed strictly earlier.
+    Each group of identical copies is reduced to its first landing by an aggregate (combined
+    inside each task, so a group holding many copies costs one row per task), then joined
+    back; a hot group on the join is split by adaptive execution.
     """
-    first_seen = Window.partitionBy(*NOTICE_FIELDS)
-    rows = revisions.select(
+    first = revisions.groupBy(*NOTICE_FIELDS).agg(F.min("landed_at").alias("first_landed"))
+    rows = _null_safe_join(revisions.select(*NOTICE_FIELDS, "batch_id", "landed_at"), first, NOTICE_FIELDS)
+    stacked = rows.select(
         landing_day("landed_at").alias("landing_date"),
         "batch_id",
         F.struct(strip_edges("package_ndc").alias("k"), F.col("initial_posting_date").alias("p")).alias("notice"),
-        (F.col("landed_at") > F.min("landed_at").over(first_seen)).alias("redelivered"),
+        (F.col("landed_at") > F.col("first_landed")).alias("redelivered"),
     )
     return (
-        rows.groupBy("landing_date")
+        stacked.groupBy("landing_date")
         .agg(
             F.count_distinct("batch_id").alias("batches"),
             F.count(F.lit(1)).alias("rows"),
@@ -166,30 +186,26 @@ def labeler_risk_trend(revisions: DataFrame, labelers: DataFrame) -> DataFrame:
     """Per labeler, notices whose newest landed version is current, after each day it changes.
 
     ``labelers`` maps ``package_ndc`` to ``labeler_name`` (directory labeler of the package).
-    For each notice, a running newest-version over its rows in landing order gives the state
-    at the end of each landing day; a +1/-1 delta is emitted when that state enters or leaves
-    Current, deltas are summed per labeler and day, and a running sum over the labeler's days
-    gives its count. Only days on which a labeler's count changes are reported.
+    For each notice, the newest version landed by the end of each landing day gives its
+    state; a +1/-1 delta is emitted when that state enters or leaves Current, deltas are
+    summed per labeler and day, and a running sum over the labeler's days gives its count.
+    Only days on which a labeler's count changes are reported.
     """
-    from rxsupply.operators.grouping import folded_key
-    from rxsupply.functions.text import fold
-
     d = parse_date("update_date")
     version = F.struct(d.isNotNull().alias("dated"), d.alias("d"), F.col("landed_at"), F.col("revision_id"))
     rows = keyed_revisions(revisions).select(
         *NOTICE_KEY,
         landing_day("landed_at").alias("landing_date"),
-        "landed_at",
-        "revision_id",
         fold_status("status").alias("status"),
         version.alias("v"),
     )
-    arrival = Window.partitionBy(*NOTICE_KEY).orderBy("landed_at", "revision_id")
-    running = rows.withColumn(
-        "state", F.max_by("status", "v").over(arrival.rowsBetween(Window.unboundedPreceding, 0))
+    # Newest version landed on each day (an aggregate, combined inside each task), then the
+    # newest version up to each day, running over the notice's days only.
+    per_day = rows.groupBy(*NOTICE_KEY, "landing_date").agg(
+        F.max_by("status", "v").alias("day_status"), F.max("v").alias("day_v")
     )
-    end_of_day = Window.partitionBy(*NOTICE_KEY, "landing_date").orderBy(F.col("landed_at").desc(), F.col("revision_id").desc())
-    daily = running.withColumn("__last", F.row_number().over(end_of_day)).where(F.col("__last") == 1)
+    upto = Window.partitionBy(*NOTICE_KEY).orderBy("landing_date").rowsBetween(Window.unboundedPreceding, 0)
+    daily = per_day.withColumn("state", F.max_by("day_status", "day_v").over(upto))
     by_day = Window.partitionBy(*NOTICE_KEY).orderBy("landing_date")
     current = F.coalesce(F.col("state") == F.lit("Current"), F.lit(False)).cast("int")
     deltas = daily.select(
@@ -202,11 +218,11 @@ def labeler_risk_trend(revisions: DataFrame, labelers: DataFrame) -> DataFrame:
     )
     with_labeler = deltas.join(named, "package_ndc", "inner")
     shown = named.groupBy(folded_key("labeler_name")).agg(F.min("labeler_name").alias("labeler_name"))
-    per_day = with_labeler.groupBy(folded_key("labeler_name"), "landing_date").agg(F.sum("delta").alias("change"))
+    labeler_days = with_labeler.groupBy(folded_key("labeler_name"), "landing_date").agg(F.sum("delta").alias("change"))
     over_days = Window.partitionBy(folded_key("labeler_name")).orderBy("landing_date").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    trend = per_day.where(F.col("change") != 0).withColumn("current_notices", F.sum("change").over(over_days))
+    trend = labeler_days.where(F.col("change") != 0).withColumn("current_notices", F.sum("change").over(over_days))
     return trend.join(shown, folded_key("labeler_name"), "inner").select(
         "labeler_name", "landing_date", F.col("current_notices").cast("bigint"), F.col("change").cast("bigint")
     )
