@@ -15,6 +15,7 @@ from rxsupply.functions.dates import parse_date
 from rxsupply.functions.text import clean_key, fold, strip_edges
 from rxsupply.operators.dedupe import keep_first
 from rxsupply.operators.grouping import folded_key
+from rxsupply.operators.numbering import number_rows
 
 NOTICE_KEY = ["package_ndc", "initial_posting_date"]
 NOTICE_FIELDS = [
@@ -105,6 +106,13 @@ def status_periods(revisions: DataFrame) -> DataFrame:
 
     Versions are ordered by (update date, landing time, offset); a new period starts where
     the status changes. ``valid_to`` is the next period's start (NULL for the last).
+
+    No window is partitioned by notice, so a notice with a huge number of versions is still
+    spread over many tasks: all dated versions get dense global numbers in (notice, order)
+    order (range-partitioned, see :func:`number_rows`), a version starts a period when the
+    version numbered one lower belongs to another notice or has another status (an
+    equi-join on the unique number), the starts are numbered the same way, and each period
+    reads its end and its successor from the next start.
     """
     rows = keyed_revisions(revisions).select(
         *NOTICE_KEY,
@@ -113,25 +121,49 @@ def status_periods(revisions: DataFrame) -> DataFrame:
         "landed_at",
         "revision_id",
     ).where(F.col("d").isNotNull() & F.col("status").isNotNull())
-    w = Window.partitionBy(*NOTICE_KEY).orderBy("d", "landed_at", "revision_id")
-    changed = F.coalesce(F.lag("status").over(w) != F.col("status"), F.lit(True)).cast("int")
-    flagged = rows.withColumn("__start", changed)
-    periods = flagged.withColumn(
-        "period_no", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint")
+    order = [F.col("package_ndc"), F.col("initial_posting_date").asc_nulls_first(), "d", "landed_at", "revision_id"]
+    versions = number_rows(rows, order, "__g")
+
+    def same_notice(prefix: str):
+        return (F.col("package_ndc") == F.col(f"{prefix}package_ndc")) & F.col("initial_posting_date").eqNullSafe(
+            F.col(f"{prefix}initial_posting_date")
+        )
+
+    previous = versions.select(
+        (F.col("__g") + 1).alias("__g"),
+        F.col("package_ndc").alias("__p_package_ndc"),
+        F.col("initial_posting_date").alias("__p_initial_posting_date"),
+        F.col("status").alias("__p_status"),
+    )
+    flagged = versions.join(previous, "__g", "left")
+    starts_here = F.col("__p_package_ndc").isNull() | ~same_notice("__p_") | (F.col("status") != F.col("__p_status"))
+    starts = number_rows(
+        flagged.where(starts_here).select(*NOTICE_KEY, "status", F.col("d").alias("valid_from"), "__g"),
+        [F.col("__g")],
+        "__s",
+    )
+    following = starts.select(
+        (F.col("__s") - 1).alias("__s"),
+        F.col("package_ndc").alias("__n_package_ndc"),
+        F.col("initial_posting_date").alias("__n_initial_posting_date"),
+        F.col("valid_from").alias("__n_valid_from"),
+        F.col("__g").alias("__n_g"),
     )
-    grouped = periods.groupBy(*NOTICE_KEY, "period_no").agg(
-        F.first("status").alias("status"),
-        F.min("d").alias("valid_from"),
-        F.count(F.lit(1)).alias("versions"),
+    per_notice = _null_safe_join(
+        starts.groupBy(*NOTICE_KEY).agg(F.min("__s").alias("__s0")),
+        versions.groupBy(*NOTICE_KEY).agg(F.max("__g").alias("__g_last")),
+        NOTICE_KEY,
     )
-    by_period = Window.partitionBy(*NOTICE_KEY).orderBy("period_no")
-    return grouped.select(
+    linked = _null_safe_join(starts.join(following, "__s", "left"), per_notice, NOTICE_KEY)
+    has_next = F.col("__n_package_ndc").isNotNull() & same_notice("__n_")
+    end = F.when(has_next, F.col("__n_g")).otherwise(F.col("__g_last") + 1)
+    return linked.select(
         *NOTICE_KEY,
-        "period_no",
+        (F.col("__s") - F.col("__s0") + 1).cast("bigint").alias("period_no"),
         "status",
         "valid_from",
-        F.lead("valid_from").over(by_period).alias("valid_to"),
-        F.col("versions").cast("bigint"),
+        F.when(has_next, F.col("__n_valid_from")).alias("valid_to"),
+        (end - F.col("__g")).cast("bigint").alias("versions"),
     )
 
 

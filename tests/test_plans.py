@@ -153,3 +153,42 @@ def test_no_filter_keeps_all_rows_and_filters_ignore_case(spark):
 def test_drill_down_limits_are_enforced(spark):
     with pytest.raises(ValueError):
         dashboard.drill_down(enriched(spark), "company_name", "Acme", n=10)
+
+
+def test_status_periods_of_one_hot_notice_match_a_plain_scan(spark):
+    import random
+
+    from rxsupply.plans.revisions import status_periods
+
+    rng = random.Random(11)
+    fields = schemas.column_names(schemas.SHORTAGE_REVISIONS)
+    start = dt.date(2020, 1, 1)
+    # Made-up feed: one notice with 400 versions and a few other notices.
+    rows, versions = [], []
+    for i in range(400):
+        day = start + dt.timedelta(days=rng.randint(0, 300))
+        status = rng.choice(["Current", "Resolved", "current", "To Be Discontinued"])
+        landed = dt.datetime(2025, 1, 1) + dt.timedelta(minutes=rng.randint(0, 10_000))
+        rows.append({"revision_id": i, "batch_id": 1, "landed_at": landed, "package_ndc": " 0001-01-1",
+                     "initial_posting_date": None, "status": status, "update_date": day.strftime("%m/%d/%Y")})
+        versions.append((day, landed, i, {"current": "Current"}.get(status, status)))
+    for j in range(5):
+        rows.append({"revision_id": 1000 + j, "batch_id": 2, "landed_at": dt.datetime(2025, 2, 1), "package_ndc": f"0002-0{j}",
+                     "initial_posting_date": "01/01/2020", "status": "Current", "update_date": "20200101"})
+    df = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], schemas.SHORTAGE_REVISIONS).repartition(8)
+    got = sorted(tuple(r) for r in status_periods(df).where("package_ndc = '0001-01-1'").collect())
+
+    versions.sort()
+    want, run = [], None
+    for day, _, _, status in versions:
+        if run and run[1] == status:
+            run[3] += 1
+        else:
+            run = [len(want) + 1, status, day, 1]
+            want.append(run)
+    expected = []
+    for k, (no, status, day, count) in enumerate(want):
+        nxt = want[k + 1][2] if k + 1 < len(want) else None
+        expected.append(("0001-01-1", None, no, status, day, nxt, count))
+    assert got == sorted(expected)
+    assert status_periods(df).where("package_ndc <> '0001-01-1'").count() == 5
