@@ -192,3 +192,20 @@ def test_status_periods_of_one_hot_notice_match_a_plain_scan(spark):
         expected.append(("0001-01-1", None, no, status, day, nxt, count))
     assert got == sorted(expected)
     assert status_periods(df).where("package_ndc <> '0001-01-1'").count() == 5
+
+
+def test_merging_feed_batches_in_any_grouping_gives_the_same_state(spark, data_dir):
+    import os
+
+    from rxsupply.plans.revisions import current_notices, merge_versions
+    from rxsupply.sources.tables import read_source
+    from compare import normalize_rows
+
+    feed = read_source(spark, os.path.join(data_dir, "sf0.001"), "shortage_revisions")
+    batches = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
+    third = len(batches) // 3
+    groups = [batches[:third], batches[third : 2 * third], batches[2 * third :]]
+    state = current_notices(feed.where(F.col("batch_id").isin(groups[0])))
+    for group in groups[1:] + [groups[1]]:  # the last step replays a batch group
+        state = merge_versions(state, feed.where(F.col("batch_id").isin(group))).checkpoint()
+    assert normalize_rows(state.collect()) == normalize_rows(current_notices(feed).collect())
