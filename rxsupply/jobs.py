@@ -578,3 +578,7 @@ def labeler_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def discontinuation_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.discontinuation_calendar(revision_plans.current_notices(revisions(spark, source_dir)))
+
+
+def resolution_time_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revision_plans.resolution_time_by_area(revisions(spark, source_dir))

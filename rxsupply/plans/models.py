@@ -17,10 +17,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsupply.functions.classify import STATUS_CURRENT, STATUS_RESOLVED, package_type, route_group
+from rxsupply.functions.classify import STATUS_CURRENT, package_type, route_group
 from rxsupply.functions.dates import as_of_date, parse_date
 from rxsupply.functions.text import fold
-from rxsupply.plans.revisions import current_notices, status_periods
+from rxsupply.plans.revisions import current_notices, current_to_resolved
 
 # One in HOLDOUT_BUCKETS entities (by key hash) is held out of training.
 HOLDOUT_BUCKETS = 5
@@ -140,18 +140,8 @@ RESOLUTION_NUMERIC = ["log_company_notices", "posting_age_days", "matched"]
 
 def resolution_examples(revisions: DataFrame) -> DataFrame:
     """Notices that went from Current to Resolved: days from the Current period to the resolution."""
-    periods = status_periods(revisions)
-    key = ["package_ndc", "initial_posting_date"]
-    current = periods.where(F.col("status") == STATUS_CURRENT).groupBy(*key).agg(
-        F.min(F.struct("period_no", "valid_from")).alias("c")
-    )
-    resolved = periods.where(F.col("status") == STATUS_RESOLVED).select(*key, "period_no", F.col("valid_from").alias("resolved_on"))
-    pairs = join_on_notice(current, resolved).where(F.col("period_no") > F.col("c.period_no"))
-    first = pairs.groupBy(*key).agg(F.min(F.struct("period_no", "resolved_on")).alias("r"), F.first("c").alias("c"))
-    return first.select(
-        *key,
-        F.col("c.valid_from").alias("current_since"),
-        F.datediff(F.col("r.resolved_on"), F.col("c.valid_from")).cast("double").alias("days_to_resolve"),
+    return current_to_resolved(revisions).select(
+        "package_ndc", "initial_posting_date", "current_since", F.col("days_to_resolve").cast("double")
     )
 
 

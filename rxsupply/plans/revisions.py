@@ -258,3 +258,54 @@ def labeler_risk_trend(revisions: DataFrame, labelers: DataFrame) -> DataFrame:
     return trend.join(shown, folded_key("labeler_name"), "inner").select(
         "labeler_name", "landing_date", F.col("current_notices").cast("bigint"), F.col("change").cast("bigint")
     )
+
+
+def current_to_resolved(revisions: DataFrame) -> DataFrame:
+    """Notices whose status history goes from Current to Resolved, with the days between.
+
+    The first Current period is paired with the first Resolved period after it; days run
+    from the start of the one to the start of the other.
+    """
+    periods = status_periods(revisions)
+    current = periods.where(F.col("status") == F.lit("Current")).groupBy(*NOTICE_KEY).agg(
+        F.min(F.struct("period_no", "valid_from")).alias("c")
+    )
+    resolved = periods.where(F.col("status") == F.lit("Resolved")).select(
+        *NOTICE_KEY, F.col("period_no").alias("resolved_period"), F.col("valid_from").alias("resolved_on")
+    )
+    pairs = _null_safe_join(current, resolved, NOTICE_KEY).where(F.col("resolved_period") > F.col("c.period_no"))
+    first = pairs.groupBy(*NOTICE_KEY).agg(
+        F.min(F.struct("resolved_period", "resolved_on")).alias("r"), F.first("c").alias("c")
+    )
+    return first.select(
+        *NOTICE_KEY,
+        F.col("c.valid_from").alias("current_since"),
+        F.col("r.resolved_on").alias("resolved_on"),
+        F.datediff(F.col("r.resolved_on"), F.col("c.valid_from")).cast("bigint").alias("days_to_resolve"),
+    )
+
+
+def resolution_time_by_area(revisions: DataFrame) -> DataFrame:
+    """Per therapeutic area: notices resolved after being current, median and mean days.
+
+    The area is the first listed area of the notice's newest version (case and accents
+    ignored, smallest spelling shown; no area is its own group). The median is exact and
+    read from a per-area histogram of day counts, so no area's values gather in one task.
+    """
+    from rxsupply.operators.stats import describe_histogram, histogram
+
+    examples = current_to_resolved(revisions)
+    newest = current_notices(revisions).select(
+        *NOTICE_KEY, F.try_element_at("therapeutic_category", F.lit(1)).alias("therapeutic_area")
+    )
+    rows = _null_safe_join(examples, newest, NOTICE_KEY).select(
+        "therapeutic_area", fold("therapeutic_area").alias("__area"), "days_to_resolve"
+    )
+    names = rows.groupBy("__area").agg(F.min("therapeutic_area").alias("therapeutic_area"))
+    stats = describe_histogram(histogram(rows, "days_to_resolve", ["__area"]), by=["__area"], quantiles=(0.5,))
+    return _null_safe_join(stats, names, ["__area"]).select(
+        "therapeutic_area",
+        F.col("count").alias("resolved_notices"),
+        F.col("p50").alias("median_days"),
+        F.col("mean").alias("mean_days"),
+    )
