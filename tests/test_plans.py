@@ -209,3 +209,14 @@ def test_merging_feed_batches_in_any_grouping_gives_the_same_state(spark, data_d
     for group in groups[1:] + [groups[1]]:  # the last step replays a batch group
         state = merge_versions(state, feed.where(F.col("batch_id").isin(group))).checkpoint()
     assert normalize_rows(state.collect()) == normalize_rows(current_notices(feed).collect())
+
+
+def test_duration_summary_on_empty_and_single_value_inputs(spark):
+    fields = "update_date string, initial_posting_date string"
+    empty = spark.createDataFrame([], fields)
+    row = notebook.duration_summary(empty).first()
+    assert row["count"] == 0 and all(row[c] is None for c in ("mean", "std", "min", "p25", "p50", "p75", "max"))
+    # Made-up dates: one dated row, one with an impossible date that is left out.
+    one = spark.createDataFrame([("01/11/2020", "01/01/2020"), ("02/30/2020", "01/01/2020")], fields)
+    row = notebook.duration_summary(one).first()
+    assert (row["count"], row["mean"], row["std"], row["p50"]) == (1, 10.0, None, 10.0)
