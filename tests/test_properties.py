@@ -41,3 +41,19 @@ def test_query_plans_evaluate_no_python(spark, data_dir):
                  "company_labeler_mismatch", "brand_share", "kpi_products"):
         plan = getattr(jobs, name)(spark, d)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_results_do_not_depend_on_shuffle_partitioning(spark, data_dir):
+    from compare import normalize_rows
+
+    d = os.path.join(data_dir, "sf0.001")
+    names = ("longest_running_shortages", "portfolio_vs_risk", "current_package_shortages", "notice_status_history")
+    original = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append({n: normalize_rows(getattr(jobs, n)(spark, d).collect()) for n in names})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", original)
+    assert results[0] == results[1]
