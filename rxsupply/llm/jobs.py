@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsupply.llm import edit_windows, packing, pareto_mix, quality_rules, setsketch_dedup, text_stats
+from rxsupply.llm import edit_windows, packing, pareto_mix, quality_rules, repeated_bytes, setsketch_dedup, span_crf, text_stats
 from rxsupply.session import checkpoint_root
 from rxsupply.sources.tables import source_path
 
@@ -65,3 +65,13 @@ def rank_file(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) ->
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Tokenize all documents and pack them into training sequences."""
     return packing.pack(table(spark, folder, "documents"), rank_file())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    return repeated_bytes.remove_repeated(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in each document."""
+    return span_crf.personal_data(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")

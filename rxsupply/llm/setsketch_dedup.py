@@ -10,7 +10,8 @@ overlap, so groups of registers ("bands") find candidates:
 2. Classes sharing a band meet in a bucket. Comparing all pairs of a bucket would grow with
    its square, so first every member meets only the bucket's leader, the class that shares
    buckets with most others. That joins groups of copies around their original.
-3. Whatever a bucket still holds in more than one component is compared across components.
+3. Where a bucket still holds more than one component, sketches are compared across them,
+   block by block inside the tasks; only pairs that agree often enough become rows.
 4. A pair goes on if the likelihood of both sketches allows the wanted overlap, and links
    only after an exact count over both full sets.
 
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxsupply.llm.key_groups import meeting_groups, side_by_side, whole_groups
 from rxsupply.llm.words import U64, mix, shingles, text_blocks, word_hashes
 from rxsupply.operators.components import connected_components
 from rxsupply.session import checkpoint_root
@@ -38,6 +40,9 @@ BASE, RATE, TOP = 1.02, 20.0, 65_535
 SEEDS = np.random.default_rng(77).integers(1, 1 << 63, REGISTERS, dtype=np.uint64) * U64(2) + U64(1)
 #: Candidates stay if the estimate is at most this many standard errors below the threshold.
 SLACK = 4.0
+#: The same for pairs across components, most of which are known to differ from a common original.
+ACROSS_SLACK = 2.5
+BLOCK = 4096
 
 
 def registers(members: np.ndarray) -> np.ndarray:
@@ -142,6 +147,33 @@ def _overlap(k: int, percent: int):
     return test
 
 
+def _across(similarity: float):
+    """Pairs of different components in a bucket whose registers agree as often as similar sets' do."""
+    least = REGISTERS * (similarity - ACROSS_SLACK * np.sqrt(similarity * (1 - similarity) / REGISTERS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, borders in whole_groups(batches, "meeting"):
+            keys, components, sizes = (table.column(c).to_numpy() for c in ("set_key", "component", "n"))
+            sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            for start, end in zip(borders[:-1], borders[1:], strict=True):
+                own, size = components[start:end], sizes[start:end]
+                names, which, count = np.unique(own, return_inverse=True, return_counts=True)
+                if len(names) < 2:
+                    continue
+                others = np.flatnonzero(which != count.argmax())
+                columns = np.ascontiguousarray(sketches[start:end].T)
+                for i in others:
+                    mate = (own != own[i]) & (100 * np.minimum(size, size[i]) >= 100 * similarity * np.maximum(size, size[i]))
+                    mate[others[others < i]] = False
+                    at = np.flatnonzero(mate)
+                    agree = (columns[:, at] == columns[:, i, None]).sum(axis=0)
+                    found = start + at[agree >= least]
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), keys[start + i])), pa.array(keys[found])], names=["a", "b"])
+
+    return run
+
+
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 4, percent: int = 80) -> DataFrame:
     """Per document its ``id, text_key, n_shingles, component_id, kept``.
 
@@ -182,12 +214,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     joined = connected_components(nodes, links)
     placed = shared.join(joined.withColumnRenamed("node", "set_key"), "set_key")
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    rest = placed.join(mixed, "band").select("band", "set_key", "component").checkpoint()
-    across = (
-        rest.alias("x").join(rest.alias("y"), "band").where("x.component < y.component")
-        .select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b"))
-    )
-    if not rest.isEmpty():
+    rest = placed.join(mixed, "band").select("set_key", "component", F.explode(meeting_groups(F.col("band"), F.col("set_key"), F.col("size"), BLOCK)).alias("meeting"))
+    rest = side_by_side(rest.join(traits.select("set_key", "n", "registers"), "set_key"), "meeting")
+    across = rest.mapInArrow(_across(percent / 100), "a bigint, b bigint").distinct().checkpoint()
+    if not across.isEmpty():
         joined = connected_components(nodes, links.unionByName(confirmed(across)))
 
     member = sketched.select("id", "text_key", "n_shingles", "set_key").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
