@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsupply.llm import edit_windows, packing, pareto_mix, quality_rules, repeated_bytes, setsketch_dedup, span_crf, text_stats
+from rxsupply.llm import domain_scores, edit_windows, packing, page_text, pareto_mix, quality_rules, repeated_bytes, rotation_codes, setsketch_dedup, span_crf, text_stats
 from rxsupply.session import checkpoint_root
 from rxsupply.sources.tables import source_path
 
@@ -75,3 +75,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Mail and network addresses, card and phone numbers in each document."""
     return span_crf.personal_data(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Link vectors of one label whose cosine is 0.93 or more."""
+    return rotation_codes.near_vectors(table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(table(spark, folder, "pages")).withColumnRenamed("id", "page_id")
+
+
+def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each document's language is to that of documents labelled as good text."""
+    good = table(spark, folder, "labels").where("quality = 1")
+    return domain_scores.domain_scores(table(spark, folder, "documents"), good).withColumnRenamed("id", "doc_id")
