@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxsupply.llm.key_groups import meeting_groups, side_by_side, whole_groups
+from rxsupply.llm.storage import stored
 from rxsupply.llm.words import U64, mix, prefix_sums, range_hash, text_blocks
-from rxsupply.session import checkpoint_root
 
 GRAM = 64
 PART = 16_384
@@ -185,9 +185,8 @@ def remove_repeated(documents: DataFrame, length: int = 400, id_col: str = "doc_
     """
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM}")
-    checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    places = texts.mapInArrow(_find_anchors(length), "anchor bigint, context bigint, text_key bigint, id bigint, at bigint").checkpoint()
+    places = stored(texts.mapInArrow(_find_anchors(length), "anchor bigint, context bigint, text_key bigint, id bigint, at bigint"), "anchors")
     kinds = places.groupBy("anchor", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("text_key", "id", "at")).alias("one"))
     several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     wanted = kinds.join(several, "anchor").select("one.*", "anchor", "context", meeting_groups(F.col("anchor"), F.col("context"), F.col("kinds"), PART).alias("meetings"))

@@ -1,0 +1,20 @@
+"""Intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from rxsupply.session import work_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it again.
+
+    Like a checkpoint this cuts the lineage and survives lost executors, but the columns are
+    compressed, which matters for large tables of hashes and positions.
+    """
+    path = work_folder(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
