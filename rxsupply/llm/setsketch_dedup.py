@@ -10,10 +10,12 @@ overlap, so groups of registers ("bands") find candidates:
 2. Classes sharing a band meet in a bucket. Comparing all pairs of a bucket would grow with
    its square, so first every member meets only the bucket's leader, the class that shares
    buckets with most others. That joins groups of copies around their original.
-3. Where a bucket still holds more than one component, sketches are compared across them,
-   block by block inside the tasks; only pairs that agree often enough become rows.
-4. A pair goes on if the likelihood of both sketches allows the wanted overlap, and links
+   A pair goes on if the likelihood of both sketches allows the wanted overlap, and links
    only after an exact count over both full sets.
+3. Where a bucket still holds more than one component, sketches are compared across them
+   inside the tasks. That names pairs of components that may belong together. Their members'
+   full sets are then counted against each other, block by block, and only true links leave
+   a task: the copies of one text may be many, but pairs of them never become rows.
 
 With 32 bands of 5 registers a pair at similarity 0.8 is missed with a chance of about 3e-6.
 Texts without words are linked with nothing. Rows with equal ids and texts count as one.
@@ -43,6 +45,8 @@ SLACK = 4.0
 #: The same for pairs across components, most of which are known to differ from a common original.
 ACROSS_SLACK = 2.5
 BLOCK = 4096
+#: Shingles that meet at once in an exact comparison across components.
+BLOCK_SHINGLES = 1_500_000
 
 
 def registers(members: np.ndarray) -> np.ndarray:
@@ -148,12 +152,12 @@ def _overlap(k: int, percent: int):
 
 
 def _across(similarity: float):
-    """Pairs of different components in a bucket whose registers agree as often as similar sets' do."""
+    """Pairs of components in a bucket with members whose registers agree as often as similar sets' do."""
     least = REGISTERS * (similarity - ACROSS_SLACK * np.sqrt(similarity * (1 - similarity) / REGISTERS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, borders in whole_groups(batches, "meeting"):
-            keys, components, sizes = (table.column(c).to_numpy() for c in ("set_key", "component", "n"))
+            components, sizes = (table.column(c).to_numpy() for c in ("component", "n"))
             sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
             for start, end in zip(borders[:-1], borders[1:], strict=True):
                 own, size = components[start:end], sizes[start:end]
@@ -162,14 +166,47 @@ def _across(similarity: float):
                     continue
                 others = np.flatnonzero(which != count.argmax())
                 columns = np.ascontiguousarray(sketches[start:end].T)
+                met: set[tuple[int, int]] = set()
                 for i in others:
                     mate = (own != own[i]) & (100 * np.minimum(size, size[i]) >= 100 * similarity * np.maximum(size, size[i]))
-                    mate[others[others < i]] = False
                     at = np.flatnonzero(mate)
                     agree = (columns[:, at] == columns[:, i, None]).sum(axis=0)
-                    found = start + at[agree >= least]
-                    if len(found):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), keys[start + i])), pa.array(keys[found])], names=["a", "b"])
+                    met.update((int(own[i]), other) for other in np.unique(own[at[agree >= least]]).tolist())
+                if met:
+                    pairs = np.array(sorted(met))
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
+
+    return run
+
+
+def _linked_across(k: int, percent: int):
+    """True links between different components of a block, one for each member and component."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, borders in whole_groups(batches, "meeting"):
+            keys, components = table.column("set_key").to_numpy(), table.column("component").to_numpy()
+            for start, end in zip(borders[:-1], borders[1:], strict=True):
+                names, which, count = np.unique(components[start:end], return_inverse=True, return_counts=True)
+                if len(names) < 2:
+                    continue
+                sets: list[np.ndarray] = []
+                for first, stop, data, offsets in text_blocks(table.column("text").slice(start, end - start)):
+                    words, at = word_hashes(data, offsets)
+                    sets += [shingles(words[at[i] : at[i + 1]], k) for i in range(stop - first)]
+                sizes = np.array([len(s) for s in sets])
+                begins = np.cumsum(sizes) - sizes
+                known, number = np.unique(np.concatenate(sets), return_inverse=True)
+                held = np.zeros(len(known), bool)
+                for i in np.flatnonzero(which != count.argmax()).tolist():
+                    own = number[begins[i] : begins[i] + sizes[i]]
+                    held[own] = True
+                    both = np.add.reduceat(held[number], begins, dtype=np.int64)
+                    held[own] = False
+                    near = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (which != which[i]))
+                    if len(near):
+                        _, one = np.unique(which[near], return_index=True)
+                        found = start + near[one]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), keys[start + i])), pa.array(keys[found])], names=["src", "dst"])
 
     return run
 
@@ -197,6 +234,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     first = shared.join(leaders, "band").select(F.col("leader.set_key").alias("a"), F.col("set_key").alias("b")).where("a <> b")
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
 
+    def text_of(members: DataFrame) -> DataFrame:
+        """``members`` with the text of the document that owns each set."""
+        same = (F.col("t.text_key") == F.col("w.text_key")) & F.col("t.id").eqNullSafe(F.col("w.id"))
+        return texts.alias("t").join(members.alias("w"), same).select("w.*", "t.text").dropDuplicates(["set_key"])
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets overlap enough."""
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -204,8 +246,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             ordered = ordered.join(traits.select(F.col("set_key").alias(side), F.col("registers").alias(f"r_{side}"), F.col("n").alias(f"n_{side}")), side)
         close = ordered.where(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")).where(_plausible(percent / 100)("r_a", "r_b", "n_a", "n_b")).select("a", "b").checkpoint()
         wanted = close.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(traits.select("set_key", "owner.*"), "set_key")
-        same = [F.col("t.id").eqNullSafe(F.col("w.id")), F.col("t.text_key") == F.col("w.text_key")]
-        found = texts.alias("t").join(wanted.alias("w"), same[1] & same[0]).select("set_key", "text").dropDuplicates(["set_key"]).checkpoint()
+        found = text_of(wanted).select("set_key", "text").checkpoint()
         both = close.join(found.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a").join(found.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b")
         return both.where(_overlap(k, percent)("text_a", "text_b")).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
 
@@ -216,9 +257,15 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
     rest = placed.join(mixed, "band").select("set_key", "component", F.explode(meeting_groups(F.col("band"), F.col("set_key"), F.col("size"), BLOCK)).alias("meeting"))
     rest = side_by_side(rest.join(traits.select("set_key", "n", "registers"), "set_key"), "meeting")
-    across = rest.mapInArrow(_across(percent / 100), "a bigint, b bigint").distinct().checkpoint()
-    if not across.isEmpty():
-        joined = connected_components(nodes, links.unionByName(confirmed(across)))
+    doubtful = rest.mapInArrow(_across(percent / 100), "src bigint, dst bigint").distinct().checkpoint()
+    if not doubtful.isEmpty():
+        clusters = connected_components(doubtful.select(F.col("src").alias("node")), doubtful).withColumnRenamed("component", "cluster").withColumnRenamed("node", "component")
+        inside = joined.withColumnRenamed("node", "set_key").join(clusters, "component").join(traits.select("set_key", "n", "owner"), "set_key")
+        total = inside.groupBy("cluster").agg(F.sum("n").alias("total"))
+        inside = inside.join(total, "cluster").select("set_key", "component", "owner.*", meeting_groups(F.col("cluster"), F.col("set_key"), F.col("total"), BLOCK_SHINGLES).alias("meetings"))
+        told = text_of(inside).withColumn("meeting", F.explode("meetings")).select("meeting", "set_key", "component", "text")
+        more = side_by_side(told, "meeting").mapInArrow(_linked_across(k, percent), "src bigint, dst bigint").checkpoint()
+        joined = connected_components(nodes, links.unionByName(more))
 
     member = sketched.select("id", "text_key", "n_shingles", "set_key").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     least = member.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
