@@ -459,11 +459,12 @@ def daily_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- revision feed (streaming)
 
-FEED_FILE = "shortage_revisions.parquet"
+#: Matches the feed's table alone, whether it landed as one file or as a folder of part files.
+FEED_TABLE = "shortage_revisions.parq*"
 
 
 def _feed(spark: SparkSession, source_dir: str):
-    return feed.feed_stream(spark, source_dir, pattern=FEED_FILE)
+    return feed.feed_stream(spark, f"{source_dir.rstrip('/')}/{FEED_TABLE}")
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:

@@ -6,8 +6,8 @@ label's label. Labels only decrease and always name a node of the same component
 fixed point every node carries its component's smallest node. Pointer jumping makes the
 number of rounds grow roughly with the logarithm of the component diameter rather than the
 diameter itself. Each round's labels are checkpointed, which keeps lineage short and makes
-the loop restartable on executor loss; only a single changed-row count returns to the driver
-per round.
+the loop restartable on executor loss. A row remembers its label of the round before, so
+whether anything changed needs no further join. The loop ends when nothing does.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from rxsupply.session import checkpoint_root
 
-MAX_ROUNDS = 64
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the same type.
@@ -41,28 +39,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         .distinct()
     )
     labels = all_nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         neighbour_min = (
             both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
             .groupBy("a")
             .agg(F.min("nl").alias("nl"))
         )
         stepped = labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("was")
         )
         jumped = (
             stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"))
+            .join(stepped.select("node", "label").alias("t"), F.col("s.label") == F.col("t.node"), "left")
+            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"), "was")
             .checkpoint(eager=True)
         )
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where("label <> was").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

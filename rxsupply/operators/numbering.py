@@ -4,7 +4,7 @@
 Instead the rows are range-partitioned and sorted on the (unique) order key, each row gets
 its position inside its partition, the positions are fixed by a reliable checkpoint, and a
 tiny table of per-partition counts (one row per partition, so its size is bounded by the
-partition count) supplies each partition's starting offset through a broadcast join.
+partition count) supplies each partition's starting offset.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ _COUNT = "__rx_count"
 _OFFSET = "__rx_offset"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
-# A broadcast side must have a proven bound: the offsets table has one row per partition.
-MAX_OFFSET_ROWS = 1_000_000
-
 
 def number_rows(df: DataFrame, order_by: list[Column | str], name: str) -> DataFrame:
     """Add ``name`` = 1..N following ``order_by``, which must be a unique, total order.
@@ -39,16 +36,12 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str) -> DataF
     stable = ordered.checkpoint(eager=True)
     kept.unpersist()
 
-    parts = stable.rdd.getNumPartitions()
-    if parts > MAX_OFFSET_ROWS:
-        raise ValueError(f"too many partitions ({parts}) for the offsets table")
-
     part = F.shiftright(F.col(_POS), _LOCAL_BITS)
     local = F.col(_POS).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = stable.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
 
-    joined = stable.withColumn(_PART, part).join(F.broadcast(offsets), _PART, "inner")
+    joined = stable.withColumn(_PART, part).join(offsets, _PART, "inner")
     number = (F.col(_OFFSET) + local + F.lit(1)).cast("bigint").alias(name)
     return joined.select(*[F.col(c) for c in df.columns], number)

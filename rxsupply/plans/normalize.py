@@ -58,20 +58,22 @@ def normalize_ndc_products(ndc: DataFrame) -> DataFrame:
 def package_elements(ndc: DataFrame) -> DataFrame:
     """Every packaging element of every directory record, with its parent and list position.
 
-    ``posexplode`` (not the outer form) so a NULL or empty list yields no rows.
+    ``posexplode`` (not the outer form) so a NULL or empty list yields no rows. Only the keys are
+    exploded; other fields are looked up by position, so the scan leaves out those not used.
     """
-    return ndc.select(
+    keys = ndc.select(
         F.col(ORDER),
         F.col("product_ndc").alias("parent_product_ndc"),
-        F.posexplode("packaging").alias("position", "pkg"),
-    ).select(
+        "packaging",
+        F.posexplode("packaging.package_ndc").alias("position", "package_ndc"),
+    )
+    fields = ("description", "marketing_start_date", "marketing_end_date")
+    return keys.select(
         ORDER,
         "position",
         "parent_product_ndc",
-        F.col("pkg.package_ndc").alias("package_ndc"),
-        F.col("pkg.description").alias("description"),
-        F.col("pkg.marketing_start_date").alias("marketing_start_date"),
-        F.col("pkg.marketing_end_date").alias("marketing_end_date"),
+        "package_ndc",
+        *(F.get(F.col(f"packaging.{name}"), F.col("position")).alias(name) for name in fields),
     )
 
 
@@ -79,7 +81,8 @@ def normalize_ndc_packages(ndc: DataFrame) -> DataFrame:
     """``raw_ndc_packaging``: one row per cleaned package key, from its first element.
 
     Packages of repeated product records are included, so a package listed under two
-    products belongs to the one whose record comes first.
+    products belongs to the one whose record comes first. Each column is an aggregate of its
+    own, so a query that never looks at descriptions does not read them.
     """
     elements = package_elements(ndc).select(
         clean_key("package_ndc").alias("package_ndc"),
@@ -89,8 +92,10 @@ def normalize_ndc_packages(ndc: DataFrame) -> DataFrame:
         F.col(ORDER),
         F.col("position"),
     ).where(F.col("package_ndc").isNotNull())
-    first = keep_first(elements, ["package_ndc"], [F.col(ORDER), F.col("position")])
-    return first.select(*schemas.column_names(schemas.RAW_NDC_PACKAGING))
+    order = F.struct(ORDER, "position")
+    columns = schemas.column_names(schemas.RAW_NDC_PACKAGING)
+    first = elements.groupBy("package_ndc").agg(*(F.min_by(c, order).alias(c) for c in columns if c != "package_ndc"))
+    return first.select(*columns)
 
 
 # ---------------------------------------------------------------- shortages

@@ -220,3 +220,12 @@ def test_duration_summary_on_empty_and_single_value_inputs(spark):
     one = spark.createDataFrame([("01/11/2020", "01/01/2020"), ("02/30/2020", "01/01/2020")], fields)
     row = notebook.duration_summary(one).first()
     assert (row["count"], row["mean"], row["std"], row["p50"]) == (1, 10.0, None, 10.0)
+
+
+def test_queries_without_descriptions_do_not_read_them(spark, data_dir, capsys):
+    from rxsupply import jobs
+
+    for job in (jobs.kpi_packages, jobs.match_rate, jobs.top_manufacturers, jobs.route_counts, jobs.brand_share):
+        job(spark, f"{data_dir}/sf0.001").explain()
+        plan = capsys.readouterr().out
+        assert "packaging:array" in plan and "description" not in plan

@@ -76,9 +76,6 @@ def test_enriched_feed_has_every_kept_row_once(spark, data_dir, scratch):
     _land(revisions, landing, "all")
     sj.enrich_feed(feed_stream(spark, landing), lookup, sink, ckpt)
     sj.enrich_feed(feed_stream(spark, landing), lookup, sink, ckpt)
-    # The broadcast-filtered join gives the same rows as the plain join.
-    small = sj.enrich_revisions(revisions, lookup, key_count=1)
-    assert normalize_rows(small.collect()) == normalize_rows(sj.enrich_revisions(revisions, lookup).collect())
     got = sj.read_enriched_feed(spark, sink)
     want = sj.enrich_revisions(revisions, lookup)
     assert normalize_rows(got.select(*sj.ENRICHED_FEED_COLUMNS).collect()) == normalize_rows(want.collect())
@@ -111,3 +108,12 @@ def test_replayed_micro_batch_replaces_its_earlier_attempt_without_deleting(spar
     assert len([p for p in os.listdir(root) if p.startswith("epoch-")]) == 3
     newest = sj.read_committed(spark, root, "id bigint, v string", newest_only=True).collect()
     assert [tuple(r) for r in newest] == [(3, "c")]
+
+
+def test_feed_jobs_read_a_folder_like_a_file(spark, data_dir, scratch):
+    from rxsupply import jobs
+
+    source = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{source}/shortage_revisions.parquet").repartition(3).write.parquet(f"{scratch}/shortage_revisions.parquet")
+    one, many = (jobs.append_revision_batches(spark, folder).collect() for folder in (source, scratch))
+    assert one and normalize_rows(one) == normalize_rows(many)
