@@ -44,7 +44,7 @@ SEEDS = np.random.default_rng(77).integers(1, 1 << 63, REGISTERS, dtype=np.uint6
 SLACK = 4.0
 #: The same for pairs across components, most of which are known to differ from a common original.
 ACROSS_SLACK = 2.5
-BLOCK = 4096
+BLOCK = 8192
 #: Shingles that meet at once in an exact comparison across components.
 BLOCK_SHINGLES = 1_500_000
 
@@ -81,9 +81,10 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.nda
 
 
 def sketch(documents: DataFrame, id_col: str, text_col: str, k: int) -> DataFrame:
-    """One row per document: ``id, text_key, n_shingles, set_key, bands, registers``.
+    """One row per document: ``id, text_key, n_shingles, set_key, bands, registers, brief``.
 
-    ``set_key`` hashes the whole set to 64 bits and is null for an empty set.
+    ``set_key`` hashes the whole set to 64 bits and is null for an empty set. ``brief`` holds the
+    registers' low bytes, which differ almost whenever the registers do.
     """
     band_seeds = [U64((2 * i + 1) * 0x9E3779B97F4A7C15 % (1 << 64)) for i in range(ROWS)]
 
@@ -91,12 +92,12 @@ def sketch(documents: DataFrame, id_col: str, text_col: str, k: int) -> DataFram
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(2)):
                 words, at = word_hashes(data, offsets)
-                sizes, keys, bands, kept = [], [], [], []
+                sizes, keys, bands, kept, brief = [], [], [], [], []
                 for i in range(end - first):
                     members = shingles(words[at[i] : at[i + 1]], k)
                     sizes.append(len(members))
                     if not len(members):
-                        keys.append(None), bands.append(None), kept.append(None)
+                        keys.append(None), bands.append(None), kept.append(None), brief.append(None)
                         continue
                     own = registers(members)
                     grid = own.reshape(BANDS, ROWS).astype(np.uint64)
@@ -106,13 +107,14 @@ def sketch(documents: DataFrame, id_col: str, text_col: str, k: int) -> DataFram
                     keys.append(int(mix(members.sum(dtype=np.uint64, keepdims=True) + U64(len(members))).astype(np.int64)[0]))
                     bands.append(band.astype(np.int64))
                     kept.append(own.tobytes())
+                    brief.append(own.astype(np.uint8).tobytes())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), batch.column(1).slice(first, end - first), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(kept, pa.binary())],
-                    names=["id", "text_key", "n_shingles", "set_key", "bands", "registers"],
+                    [batch.column(0).slice(first, end - first), batch.column(1).slice(first, end - first), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(kept, pa.binary()), pa.array(brief, pa.binary())],
+                    names=["id", "text_key", "n_shingles", "set_key", "bands", "registers", "brief"],
                 )
 
     rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id bigint, text_key bigint, n_shingles bigint, set_key bigint, bands array<bigint>, registers binary")
+    return rows.mapInArrow(run, "id bigint, text_key bigint, n_shingles bigint, set_key bigint, bands array<bigint>, registers binary, brief binary")
 
 
 def _plausible(similarity: float):
@@ -158,7 +160,7 @@ def _across(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, borders in whole_groups(batches, "meeting"):
             components, sizes = (table.column(c).to_numpy() for c in ("component", "n"))
-            sketches = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            sketches = np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, REGISTERS)
             for start, end in zip(borders[:-1], borders[1:], strict=True):
                 own, size = components[start:end], sizes[start:end]
                 names, which, count = np.unique(own, return_inverse=True, return_counts=True)
@@ -222,7 +224,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     checkpoint_root(documents.sparkSession)
     sketched = sketch(documents, id_col, text_col, k).checkpoint()
     classes = sketched.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("id", "text_key")).alias("owner"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"), F.first("bands").alias("bands")
+        F.min(F.struct("id", "text_key")).alias("owner"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"), F.first("brief").alias("brief"), F.first("bands").alias("bands")
     )
     rows = classes.select("set_key", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -256,7 +258,7 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     placed = shared.join(joined.withColumnRenamed("node", "set_key"), "set_key")
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
     rest = placed.join(mixed, "band").select("set_key", "component", F.explode(meeting_groups(F.col("band"), F.col("set_key"), F.col("size"), BLOCK)).alias("meeting"))
-    rest = side_by_side(rest.join(traits.select("set_key", "n", "registers"), "set_key"), "meeting")
+    rest = side_by_side(rest.join(traits.select("set_key", "n", "brief"), "set_key").drop("set_key"), "meeting")
     doubtful = rest.mapInArrow(_across(percent / 100), "src bigint, dst bigint").distinct().checkpoint()
     if not doubtful.isEmpty():
         clusters = connected_components(doubtful.select(F.col("src").alias("node")), doubtful).withColumnRenamed("component", "cluster").withColumnRenamed("node", "component")
