@@ -1,13 +1,14 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
 Min-label propagation with pointer jumping: every node starts labelled with itself; each
-round a node takes the smallest label among itself and its neighbours, then jumps to its
-label's label. Labels only decrease and always name a node of the same component, so at the
-fixed point every node carries its component's smallest node. Pointer jumping makes the
-number of rounds grow roughly with the logarithm of the component diameter rather than the
-diameter itself. Each round's labels are checkpointed, which keeps lineage short and makes
-the loop restartable on executor loss. A row remembers its label of the round before, so
-whether anything changed needs no further join. The loop ends when nothing does.
+round a node takes the smallest label among itself and its neighbours, then jumps to the
+label which that node had. Labels only decrease and always name a node of the same component,
+so at the fixed point every node carries its component's smallest node. Pointer jumping makes
+the number of rounds grow roughly with the logarithm of the component diameter rather than
+the diameter itself. Each round's labels are stored as a table, which keeps lineage short,
+makes the loop restartable on executor loss and tells Spark their size: labels of a small
+graph are broadcast, which leaves one shuffle a round. A row remembers its label of the round
+before, so whether anything changed needs no further join. The loop ends when nothing does.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsupply.session import checkpoint_root
+from rxsupply.session import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,36 +25,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the same type.
     Nodes that appear only in ``edges`` are included.
     """
-    checkpoint_root(nodes.sparkSession)
-    both = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    all_nodes = (
-        nodes.select("node")
-        .unionByName(both.select(F.col("a").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
-    )
-    labels = all_nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    ends = F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")), F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))
+    both = stored(edges.where("src <> dst").select(F.inline(ends)).distinct(), "edges")
+    linked = both.select(F.col("a").alias("node")).distinct()
+    labels = stored(linked.select("node", F.col("node").alias("label")), "labels")
     while True:
-        neighbour_min = (
-            both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy("a")
-            .agg(F.min("nl").alias("nl"))
-        )
-        stepped = labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("was")
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.select("node", "label").alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label"), "was")
-            .checkpoint(eager=True)
-        )
-        labels = jumped.select("node", "label")
-        if jumped.where("label <> was").isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
+        own = labels.select("node", "label", F.col("label").alias("was"))
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("was"))
+        stepped = own.unionByName(near).groupBy("node").agg(F.min("label").alias("label"), F.max("was").alias("was"))
+        before = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        moved = stored(stepped.join(before, "label").select("node", F.least("label", "further").alias("label"), "was"), "labels")
+        labels = moved.select("node", "label")
+        if moved.where("label <> was").isEmpty():
+            break
+    alone = nodes.select("node").where("node is not null").distinct().join(linked, "node", "left_anti")
+    return labels.withColumnRenamed("label", "component").unionByName(alone.select("node", F.col("node").alias("component")))

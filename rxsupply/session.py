@@ -1,10 +1,11 @@
-"""Session helpers: a local session for development and the shared checkpoint folder."""
+"""Session helpers: a local session for development, the shared checkpoint folder, tables kept there."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,3 +52,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A folder under the shared checkpoint root for job outputs that need a location."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it again.
+
+    Like a checkpoint this cuts the lineage and survives lost executors. Besides, columns are
+    compressed, and Spark knows the table's size, so it broadcasts small ones by its own limit.
+    """
+    path = work_folder(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
