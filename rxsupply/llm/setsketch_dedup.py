@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from rxsupply.llm.key_groups import meeting_groups, side_by_side, whole_groups
 from rxsupply.llm.words import U64, mix, shingles, text_blocks, word_hashes
 from rxsupply.operators.components import connected_components
-from rxsupply.session import checkpoint_root
+from rxsupply.session import stored
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -221,14 +221,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     a text without words); ``kept`` marks the rows that carry it. Ids should be unique; rows
     that repeat an id are answered by their own text. An empty table gives an empty result.
     """
-    checkpoint_root(documents.sparkSession)
-    sketched = sketch(documents, id_col, text_col, k).checkpoint()
+    sketched = stored(sketch(documents, id_col, text_col, k), "sketches")
     classes = sketched.where("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct("id", "text_key")).alias("owner"), F.first("n_shingles").alias("n"), F.first("registers").alias("registers"), F.first("brief").alias("brief"), F.first("bands").alias("bands")
     )
+    classes = stored(classes, "classes")
     rows = classes.select("set_key", F.explode("bands").alias("band"))
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = rows.join(sizes, "band").checkpoint()
+    shared = stored(rows.join(sizes, "band"), "buckets")
     traits = classes.drop("bands")
 
     central = shared.groupBy("set_key").agg(F.sum("size").alias("weight"))
@@ -246,27 +246,28 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         for side in ("a", "b"):
             ordered = ordered.join(traits.select(F.col("set_key").alias(side), F.col("registers").alias(f"r_{side}"), F.col("n").alias(f"n_{side}")), side)
-        close = ordered.where(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")).where(_plausible(percent / 100)("r_a", "r_b", "n_a", "n_b")).select("a", "b").checkpoint()
-        wanted = close.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(traits.select("set_key", "owner.*"), "set_key")
-        found = text_of(wanted).select("set_key", "text").checkpoint()
+        close = ordered.where(F.expr(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")).where(_plausible(percent / 100)("r_a", "r_b", "n_a", "n_b")).select("a", "b")
+        close = stored(close, "pairs")
+        wanted = stored(close.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(traits.select("set_key", "owner.*"), "set_key"), "owners")
+        found = stored(text_of(wanted).select("set_key", "text"), "texts")
         both = close.join(found.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a").join(found.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b")
-        return both.where(_overlap(k, percent)("text_a", "text_b")).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
+        return stored(both.where(_overlap(k, percent)("text_a", "text_b")).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
 
     nodes = shared.select(F.col("set_key").alias("node")).distinct()
     links = confirmed(first)
-    joined = connected_components(nodes, links)
+    joined = stored(connected_components(nodes, links), "components")
     placed = shared.join(joined.withColumnRenamed("node", "set_key"), "set_key")
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
     rest = placed.join(mixed, "band").select("set_key", "component", F.explode(meeting_groups(F.col("band"), F.col("set_key"), F.col("size"), BLOCK)).alias("meeting"))
     rest = side_by_side(rest.join(traits.select("set_key", "n", "brief"), "set_key").drop("set_key"), "meeting")
-    doubtful = rest.mapInArrow(_across(percent / 100), "src bigint, dst bigint").distinct().checkpoint()
+    doubtful = stored(rest.mapInArrow(_across(percent / 100), "src bigint, dst bigint").distinct(), "doubts")
     if not doubtful.isEmpty():
         clusters = connected_components(doubtful.select(F.col("src").alias("node")), doubtful).withColumnRenamed("component", "cluster").withColumnRenamed("node", "component")
         inside = joined.withColumnRenamed("node", "set_key").join(clusters, "component").join(traits.select("set_key", "n", "owner"), "set_key")
         total = inside.groupBy("cluster").agg(F.sum("n").alias("total"))
         inside = inside.join(total, "cluster").select("set_key", "component", "owner.*", meeting_groups(F.col("cluster"), F.col("set_key"), F.col("total"), BLOCK_SHINGLES).alias("meetings"))
-        told = text_of(inside).withColumn("meeting", F.explode("meetings")).select("meeting", "set_key", "component", "text")
-        more = side_by_side(told, "meeting").mapInArrow(_linked_across(k, percent), "src bigint, dst bigint").checkpoint()
+        told = text_of(stored(inside, "members")).withColumn("meeting", F.explode("meetings")).select("meeting", "set_key", "component", "text")
+        more = stored(side_by_side(told, "meeting").mapInArrow(_linked_across(k, percent), "src bigint, dst bigint"), "links")
         joined = connected_components(nodes, links.unionByName(more))
 
     member = sketched.select("id", "text_key", "n_shingles", "set_key").join(joined.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
