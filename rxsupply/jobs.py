@@ -16,7 +16,7 @@ from rxsupply import schemas
 from rxsupply.plans import analytics, dashboard, enrich, models, normalize, notebook, pipeline, quality, views
 from rxsupply.plans import revisions as revision_plans
 from rxsupply.session import work_folder
-from rxsupply.sources.tables import read_source
+from rxsupply.sources.tables import read_complete_source, read_source
 from rxsupply.streaming import feed
 from rxsupply.streaming import jobs as stream_jobs
 
@@ -398,12 +398,14 @@ def repeated_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_notices(notices(spark, source_dir))
 
 
-def run_checks(spark: SparkSession, source_dir: str, as_of=None, fail_fast: bool = False) -> DataFrame:
-    """Run the check suite over checkpointed tables (each built once) and save the results."""
+def run_checks(spark: SparkSession, source_dir: str, as_of=None, fail_fast: bool = False, target: str | None = None) -> DataFrame:
+    """Run the check suite over checkpointed tables (each built once) and add the results to ``target``.
+
+    With ``fail_fast`` a failed check raises once all results are saved.
+    """
     tables = {name: df.checkpoint(eager=True) for name, df in base_tables(spark, source_dir).items()}
-    results = quality.run_checks(spark, tables["shortages_with_ndc"], tables, as_of=as_of, fail_fast=False)
-    saved = work_folder(spark, "check-results")
-    results.write.mode("append").parquet(saved)
+    results = quality.run_checks(spark, tables["shortages_with_ndc"], tables, as_of=as_of)
+    results.write.mode("append").parquet(target or work_folder(spark, "check-results"))
     if fail_fast:
         failed = [r["check_name"] for r in results.where("result = 'FAIL'").collect()]
         if failed:
@@ -446,9 +448,9 @@ def late_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return revision_plans.late_revisions(revisions(spark, source_dir))
 
 
-def notice_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def notice_status_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Status periods per notice, maintained incrementally from the landed feed."""
-    run = _run_folder(spark, "status-history")
+    run = target or _run_folder(spark, "status-history")
     stream_jobs.maintain_status_history(_feed(spark, source_dir), f"{run}/feed", f"{run}/periods", f"{run}/checkpoint")
     return stream_jobs.latest_snapshot(spark, f"{run}/periods", stream_jobs.PERIODS_DDL)
 
@@ -458,6 +460,8 @@ def daily_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- revision feed (streaming)
+# The feed's jobs keep their tables and progress in ``target``. Run again with the same folder,
+# a job takes only the files that landed since, also after a stop; without one it starts afresh.
 
 #: Matches the feed's table alone, whether it landed as one file or as a folder of part files.
 FEED_TABLE = "shortage_revisions.parq*"
@@ -471,9 +475,9 @@ def _run_folder(spark: SparkSession, name: str) -> str:
     return work_folder(spark, f"{name}/{uuid.uuid4().hex}")
 
 
-def append_revision_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+def append_revision_batches(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Stream the landed feed into an append-only history table; report rows per batch."""
-    run = _run_folder(spark, "revision-history")
+    run = target or _run_folder(spark, "revision-history")
     stream_jobs.append_history(_feed(spark, source_dir), f"{run}/history", f"{run}/checkpoint")
     history = spark.read.schema(schemas.SHORTAGE_REVISIONS).parquet(f"{run}/history")
     return revision_plans.batch_summary(history)
@@ -485,15 +489,15 @@ def _lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup.checkpoint(eager=True)
 
 
-def streaming_notice_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_notice_enrichment(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Enrich the feed as it lands into an append-only table, then read that table."""
-    run = _run_folder(spark, "enriched-feed")
+    run = target or _run_folder(spark, "enriched-feed")
     stream_jobs.enrich_feed(_feed(spark, source_dir), _lookup(spark, source_dir), f"{run}/rows", f"{run}/checkpoint")
     return stream_jobs.read_enriched_feed(spark, f"{run}/rows")
 
 
-def _current_state_run(spark: SparkSession, source_dir: str) -> str:
-    run = _run_folder(spark, "notice-state")
+def _current_state_run(spark: SparkSession, source_dir: str, target: str | None) -> str:
+    run = target or _run_folder(spark, "notice-state")
     stream_jobs.maintain_current_state(
         _feed(spark, source_dir), _lookup(spark, source_dir), f"{run}/state", f"{run}/risk", f"{run}/checkpoint"
     )
@@ -504,30 +508,35 @@ STATE_DDL = schemas.SHORTAGE_REVISIONS
 RISK_DDL = "company_name string, current_affected_packages bigint, current_affected_products bigint"
 
 
-def revision_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def revision_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed into the per-notice current-state table and read the published state."""
-    run = _current_state_run(spark, source_dir)
+    run = _current_state_run(spark, source_dir, target)
     return stream_jobs.latest_snapshot(spark, f"{run}/state", STATE_DDL)
 
 
-def streaming_current_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_current_risk(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Per-company current risk, maintained from the streaming current-state table."""
-    run = _current_state_run(spark, source_dir)
+    run = _current_state_run(spark, source_dir, target)
     return stream_jobs.latest_snapshot(spark, f"{run}/risk", RISK_DDL)
 
 
 # ---------------------------------------------------------------- refresh and staging
 
 
+def _refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    ndc, listed = (read_complete_source(spark, source_dir, name) for name in ("ndc_directory", "shortage_notices"))
+    return pipeline.full_refresh(spark, ndc, listed, root)
+
+
 def full_refresh(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
     root = target_root or _run_folder(spark, "published")
-    return pipeline.full_refresh(spark, directory(spark, source_dir), notices(spark, source_dir), root)
+    return _refresh(spark, source_dir, root)
 
 
 def dataset_health(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
     """Refresh, then report presence and row count of every published table and view."""
     root = target_root or _run_folder(spark, "published")
-    pipeline.full_refresh(spark, directory(spark, source_dir), notices(spark, source_dir), root).collect()
+    _refresh(spark, source_dir, root).collect()
     return pipeline.dataset_health(spark, root)
 
 

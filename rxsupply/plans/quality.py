@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsupply import schemas
@@ -179,63 +180,57 @@ def cleaning_audit(ndc: DataFrame, notices: DataFrame) -> DataFrame:
     return products.unionByName(packages).unionByName(shortages)
 
 
+def _violations(agg: DataFrame, table: str, rule: str, counts: dict[str, Column]) -> DataFrame:
+    """One row per checked column of a one-row aggregate."""
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), n.cast("bigint").alias("violation_count")) for c, n in counts.items()]
+    return agg.select(F.inline(F.array(*rows)))
+
+
+def _bad_keys(tables: dict[str, DataFrame], table: str, key: str) -> DataFrame:
+    bad = F.count_if(F.col(key).isNull()) + F.count(key) - F.count_distinct(key)
+    return _violations(tables[table].agg(bad.alias("n")), table, "primary_key", {key: F.col("n")})
+
+
+def _orphans(tables: dict[str, DataFrame], child: str, col: str, parent: str, parent_col: str, nullable: bool) -> DataFrame:
+    keys = tables[parent].select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
+    # A NULL child value never matches, so the anti join keeps it; drop it where NULL is allowed.
+    orphans = tables[child].select(F.col(col).alias("__fk")).join(keys, F.col("__fk") == F.col("__pk"), "left_anti")
+    if nullable:
+        orphans = orphans.where(F.col("__fk").isNotNull())
+    return _violations(orphans.agg(F.count(F.lit(1)).alias("n")), child, "foreign_key", {col: F.col("n")})
+
+
+def _too_long(tables: dict[str, DataFrame], table: str, limits: dict[str, int]) -> DataFrame:
+    df = tables[table]
+    counts = [(F.count_if(F.length(c) > n) if c in df.columns else F.max(F.lit(None))).alias(c) for c, n in limits.items()]
+    return _violations(df.agg(*counts), table, "width", {c: F.col(c) for c in limits})
+
+
+def constraint_rules(tables: dict[str, DataFrame]) -> list[tuple[list[str], Callable[[], DataFrame]]]:
+    """The rules that apply to ``tables``: names (``table.column.rule``) and what counts their violations."""
+    rules = []
+    for table, key in schemas.PRIMARY_KEYS.items():
+        if table in tables:
+            rules.append(([f"{table}.{key}.primary_key"], partial(_bad_keys, tables, table, key)))
+    for child, col, parent, parent_col, nullable in schemas.FOREIGN_KEYS:
+        if child in tables and parent in tables:
+            rules.append(([f"{child}.{col}.foreign_key"], partial(_orphans, tables, child, col, parent, parent_col, nullable)))
+    for table in tables:
+        limits = schemas.width_limits(table) if table in schemas.TABLES else {}
+        if limits:
+            rules.append(([f"{table}.{c}.width" for c in limits], partial(_too_long, tables, table, limits)))
+    return rules
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Primary-key, foreign-key and width violations of the published tables.
 
     A primary-key violation is a NULL key or a row whose key an earlier row already holds;
     a foreign-key violation is a child value absent from the parent (or NULL where the key
-    is mandatory); a width violation is a value longer in characters than its limit.
+    is mandatory); a width violation is a value longer in characters than its limit (the count
+    is NULL for a column that the table lacks).
     """
-    parts = []
-    for table, key in schemas.PRIMARY_KEYS.items():
-        if table not in tables:
-            continue
-        df = tables[table]
-        parts.append(
-            df.agg(
-                (F.count_if(F.col(key).isNull()) + F.count(key) - F.count_distinct(key)).alias("violation_count")
-            ).select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule"), F.col("violation_count").cast("bigint"))
-        )
-    for child, col, parent, parent_col, nullable in schemas.FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        keys = tables[parent].select(F.col(parent_col).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-        values = tables[child].select(F.col(col).alias("__fk"))
-        # A NULL child value never matches, so the anti join keeps it; drop it where NULL is allowed.
-        orphans = values.join(keys, F.col("__fk") == F.col("__pk"), "left_anti")
-        if nullable:
-            orphans = orphans.where(F.col("__fk").isNotNull())
-        count = orphans.agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            count.select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"), F.lit("foreign_key").alias("rule"), F.col("n").cast("bigint").alias("violation_count"))
-        )
-    for table, df in tables.items():
-        limits = schemas.width_limits(table) if table in schemas.TABLES else {}
-        limits = {c: n for c, n in limits.items() if c in df.columns}
-        if not limits:
-            continue
-        agg = df.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
-        parts.append(
-            agg.select(
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(table).alias("table_name"),
-                                F.lit(c).alias("column_name"),
-                                F.lit("width").alias("rule"),
-                                F.col(c).cast("bigint").alias("violation_count"),
-                            )
-                            for c in limits
-                        ]
-                    )
-                ).alias("w")
-            ).select("w.*")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [count() for _, count in constraint_rules(tables)])
 
 
 def repeated_notices(notices: DataFrame) -> DataFrame:
@@ -254,100 +249,87 @@ def repeated_notices(notices: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Threshold:
-    """A check passes when ``value <op> limit`` holds (ops: ``>=``, ``<=``, ``==``)."""
+    """A check passes when ``value <op> limit`` holds (ops: ``>=``, ``<=``, ``==``).
+
+    With ``share`` the limit is a percentage of the enriched table's rows.
+    """
 
     op: str
     limit: float
+    share: bool = False
 
-    def passes(self, value: float | None) -> bool:
+    def passes(self, value: float | None, rows: int = 0) -> bool:
         if value is None:
             return False
+        limit = self.limit
+        if self.share:
+            value, limit = 100 * value, limit * rows
         if self.op == ">=":
-            return value >= self.limit
+            return value >= limit
         if self.op == "<=":
-            return value <= self.limit
-        return value == self.limit
+            return value <= limit
+        return value == limit
 
 
 # Default thresholds by check name; anything not listed must be 0 (a violation count).
 DEFAULT_THRESHOLDS = {
     "ndc_join_coverage": Threshold(">=", 80.0),
     "missing_package_ndc": Threshold("<=", 0),
-    "missing_company_name": Threshold("<=", float("inf")),
-    "missing_status": Threshold("<=", float("inf")),
+    "missing_company_name": Threshold("<=", 10, share=True),
+    "missing_status": Threshold("<=", 5, share=True),
     "duplicate_shortage_ids": Threshold("<=", 0),
-    "invalid_initial_posting_date_dt": Threshold("<=", float("inf")),
-    "invalid_update_date_dt": Threshold("<=", float("inf")),
-    "unparseable_initial_posting_date_dt": Threshold("<=", float("inf")),
-    "unparseable_update_date_dt": Threshold("<=", float("inf")),
+    "invalid_initial_posting_date_dt": Threshold("<=", 25, share=True),
+    "invalid_update_date_dt": Threshold("<=", 25, share=True),
+    "unparseable_initial_posting_date_dt": Threshold("<=", 5, share=True),
+    "unparseable_update_date_dt": Threshold("<=", 5, share=True),
     "shortages_with_ndc_status": Threshold(">=", 1),
     "latest_update_date": Threshold("<=", 400),
 }
 ZERO = Threshold("<=", 0)
 
 
-def _suite(e: DataFrame, tables: dict[str, DataFrame], as_of) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """Checks as (label, builder); each builder yields rows of (check_name, value)."""
+def _suite(e: DataFrame, tables: dict[str, DataFrame], as_of) -> list[tuple[list[str], Callable[[], DataFrame]]]:
+    """Check names with what computes them, as rows of (check_name, value)."""
     as_of = as_of or DEFAULT_AS_OF
     if isinstance(as_of, _dt.date):
         as_of = as_of.isoformat()
+
+    def named(build: Callable[[], DataFrame], name: str | Column, value: str | Column) -> Callable[[], DataFrame]:
+        return lambda: build().select(F.col(name).alias("check_name") if isinstance(name, str) else name.alias("check_name"), F.col(value).alias("value") if isinstance(value, str) else value.alias("value"))
+
+    age = F.datediff(F.to_date(F.lit(as_of)), F.col("most_recent_update"))
+    rule_name = F.concat_ws(".", "table_name", "column_name", "rule")
     return [
-        ("join_coverage", lambda: join_coverage(e).select(F.col("metric").alias("check_name"), F.col("join_success_pct").alias("value"))),
-        ("missing_values", lambda: missing_values(e).select(F.col("metric").alias("check_name"), F.col("issue_count").alias("value"))),
-        ("duplicate_keys", lambda: duplicate_keys(e).select(F.col("metric").alias("check_name"), F.col("duplicate_count").alias("value"))),
-        ("invalid_dates", lambda: invalid_dates(e).select(F.col("metric").alias("check_name"), F.col("invalid_count").alias("value"))),
-        ("non_empty_check", lambda: non_empty_check(e).select("check_name", F.col("row_count").alias("value"))),
-        (
-            "freshness",
-            lambda: freshness(e).select(
-                F.col("metric").alias("check_name"),
-                F.datediff(F.to_date(F.lit(as_of)), F.col("most_recent_update")).alias("value"),
-            ),
-        ),
-        (
-            "constraint_violations",
-            lambda: constraint_violations(tables).select(
-                F.concat_ws(".", "table_name", "column_name", "rule").alias("check_name"),
-                F.col("violation_count").alias("value"),
-            ),
-        ),
+        (["ndc_join_coverage"], named(partial(join_coverage, e), "metric", "join_success_pct")),
+        *(([f"missing_{c}"], named(partial(missing_values, e, (c,)), "metric", "issue_count")) for c in MISSING_COLUMNS),
+        (["duplicate_shortage_ids"], named(partial(duplicate_keys, e), "metric", "duplicate_count")),
+        *(([f"invalid_{c}_dt", f"unparseable_{c}_dt"], named(partial(invalid_dates, e, (c,)), "metric", "invalid_count")) for c in DATE_COLUMNS),
+        (["shortages_with_ndc_status"], named(partial(non_empty_check, e), "check_name", "row_count")),
+        (["latest_update_date"], named(partial(freshness, e), "metric", age)),
+        *((names, named(count, rule_name, "violation_count")) for names, count in constraint_rules(tables)),
     ]
 
 
 RESULT_SCHEMA = "check_name string, value double, result string"
 
 
-def run_checks(
-    spark: SparkSession,
-    e: DataFrame,
-    tables: dict[str, DataFrame],
-    as_of=None,
-    thresholds: dict[str, Threshold] | None = None,
-    fail_fast: bool = False,
-) -> DataFrame:
+def run_checks(spark: SparkSession, e: DataFrame, tables: dict[str, DataFrame], as_of=None, thresholds: dict[str, Threshold] | None = None) -> DataFrame:
     """Evaluate every check, record PASS/FAIL per check, and continue past errors.
 
-    Each check is a small aggregate; its few result rows are brought back so that one
-    failing check cannot sink the others. Inputs should be materialized by the caller so
-    the checks do not recompute them. With ``fail_fast`` a failing check raises after the
-    whole suite has been recorded.
+    Each check is a small aggregate; its few result rows are brought back so that one check that
+    can't run does not sink the others: it is recorded as failed, without a value. Inputs should
+    be materialized by the caller so the checks do not recompute them.
     """
-    limits = dict(DEFAULT_THRESHOLDS)
-    limits.update(thresholds or {})
+    limits = DEFAULT_THRESHOLDS | (thresholds or {})
+    rows = e.count()
     results: list[tuple[str, float | None, str]] = []
-    for label, build in _suite(e, tables, as_of):
+    for names, build in _suite(e, tables, as_of):
         try:
-            rows = build().collect()
+            values = {row["check_name"]: row["value"] for row in build().collect()}
         except Exception as exc:  # a broken check is recorded as failed, the suite goes on
-            log.warning("check %s failed to run: %s", label, exc)
-            results.append((label, None, "FAIL"))
-            continue
-        for row in rows:
-            value = None if row["value"] is None else float(row["value"])
-            rule = limits.get(row["check_name"], ZERO)
-            results.append((row["check_name"], value, "PASS" if rule.passes(value) else "FAIL"))
-    out = spark.createDataFrame(results, RESULT_SCHEMA)
-    if fail_fast and any(r[2] == "FAIL" for r in results):
-        failed = [r[0] for r in results if r[2] == "FAIL"]
-        raise RuntimeError(f"checks failed: {failed}")
-    return out
+            log.warning("checks %s failed to run: %s", names, exc)
+            values = {}
+        for name in names:
+            value = None if values.get(name) is None else float(values[name])
+            results.append((name, value, "PASS" if limits.get(name, ZERO).passes(value, rows) else "FAIL"))
+    return spark.createDataFrame(results, RESULT_SCHEMA)

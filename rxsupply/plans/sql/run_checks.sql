@@ -4,7 +4,7 @@ SELECT 'ndc_join_coverage' AS metric, count(*) AS total_rows, count(product_ndc)
 FROM shortages_with_ndc
 )
 UNION ALL
-SELECT metric, CAST(issue_count AS DOUBLE), CASE WHEN metric = 'missing_package_ndc' AND issue_count > 0 THEN 'FAIL' ELSE 'PASS' END FROM (
+SELECT metric, CAST(issue_count AS DOUBLE), CASE WHEN 100 * issue_count > (SELECT count(*) FROM shortages_with_ndc) * CASE metric WHEN 'missing_package_ndc' THEN 0 WHEN 'missing_company_name' THEN 10 ELSE 5 END THEN 'FAIL' ELSE 'PASS' END FROM (
 SELECT 'missing_package_ndc' AS metric, count(*) FILTER (WHERE coalesce(trim(package_ndc), '') = '') AS issue_count FROM shortages_with_ndc UNION ALL SELECT 'missing_company_name' AS metric, count(*) FILTER (WHERE coalesce(trim(company_name), '') = '') AS issue_count FROM shortages_with_ndc UNION ALL SELECT 'missing_status' AS metric, count(*) FILTER (WHERE coalesce(trim(status), '') = '') AS issue_count FROM shortages_with_ndc
 )
 UNION ALL
@@ -13,7 +13,7 @@ SELECT 'duplicate_shortage_ids' AS metric, count(*) AS duplicate_count
 FROM (SELECT shortage_id FROM shortages_with_ndc GROUP BY shortage_id HAVING count(*) > 1)
 )
 UNION ALL
-SELECT metric, CAST(invalid_count AS DOUBLE), 'PASS' FROM (
+SELECT metric, CAST(invalid_count AS DOUBLE), CASE WHEN 100 * invalid_count > (SELECT count(*) FROM shortages_with_ndc) * CASE WHEN metric LIKE 'invalid%' THEN 25 ELSE 5 END THEN 'FAIL' ELSE 'PASS' END FROM (
 SELECT 'invalid_initial_posting_date_dt' AS metric, count(*) FILTER (WHERE initial_posting_date IS NOT NULL AND initial_posting_date <> '' AND NOT (regexp_full_match(initial_posting_date, '[0-9]{8}') OR regexp_full_match(initial_posting_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'))) AS invalid_count FROM shortages_with_ndc UNION ALL SELECT 'invalid_update_date_dt' AS metric, count(*) FILTER (WHERE update_date IS NOT NULL AND update_date <> '' AND NOT (regexp_full_match(update_date, '[0-9]{8}') OR regexp_full_match(update_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'))) AS invalid_count FROM shortages_with_ndc UNION ALL SELECT 'unparseable_initial_posting_date_dt' AS metric, count(*) FILTER (WHERE initial_posting_date IS NOT NULL AND (regexp_full_match(initial_posting_date, '[0-9]{8}') OR regexp_full_match(initial_posting_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')) AND initial_posting_date_dt IS NULL) AS invalid_count FROM shortages_with_ndc UNION ALL SELECT 'unparseable_update_date_dt' AS metric, count(*) FILTER (WHERE update_date IS NOT NULL AND (regexp_full_match(update_date, '[0-9]{8}') OR regexp_full_match(update_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')) AND update_date_dt IS NULL) AS invalid_count FROM shortages_with_ndc
 )
 UNION ALL

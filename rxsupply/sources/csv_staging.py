@@ -2,13 +2,17 @@
 
 Values are always quoted with doubled inner quotes, multi-line values are allowed, edge
 spaces are kept, and NULL is written as an unquoted ``\\N`` so it stays distinct from an
-empty string. Reads declare their schema and fail on malformed rows.
+empty string; a text of backslashes and one final ``N`` gets a further backslash in the file, which
+reading takes off again. Reads declare their schema and fail on malformed rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 NULL_TOKEN = "\\N"
 
@@ -37,13 +41,19 @@ _READ_OPTIONS = {
 }
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(change(F.col(f.name)).alias(f.name) if f.dataType == StringType() else F.col(f.name) for f in df.schema.fields))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    marked = _each_text(df, lambda text: F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text))
+    marked.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read a staging CSV with a declared schema; a missing file or malformed row is an error."""
-    return spark.read.schema(ddl).options(**_READ_OPTIONS).csv(path)
+    marked = spark.read.schema(ddl).options(**_READ_OPTIONS).csv(path)
+    return _each_text(marked, lambda text: F.regexp_replace(text, r"\A\\(\\+N)\z", "$1"))
 
 
 def roundtrip_report(name: str, written: DataFrame, read: DataFrame) -> DataFrame:

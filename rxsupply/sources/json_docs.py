@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import json
 import os
+import re
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -32,44 +33,50 @@ def _iter_results(text: str) -> Iterator[str]:
     """Yield the JSON text of each element of the top-level ``results`` array, in order.
 
     Elements are decoded one at a time with the standard decoder, so a large document is
-    never held as one parsed object tree. Other top-level keys are skipped.
+    never held as one parsed object tree. Other top-level keys are skipped. A document that is
+    cut off, lacks ``results`` or breaks JSON's punctuation raises a ``ValueError``.
     """
     decoder = json.JSONDecoder()
-    ws = " \t\n\r"
-    i = 0
-    n = len(text)
-
-    def skip(j: int) -> int:
-        while j < n and text[j] in ws:
-            j += 1
-        return j
-
-    i = skip(i)
-    if i >= n or text[i] != "{":
-        raise ValueError("document is not a JSON object")
-    i = skip(i + 1)
-    while i < n and text[i] != "}":
-        key, i = decoder.raw_decode(text, i)
-        i = skip(i)
-        if i >= n or text[i] != ":":
-            raise ValueError("malformed JSON object")
-        i = skip(i + 1)
+    blank = re.compile(r"[ \t\n\r]*")
+
+    def expect(at: int, wanted: str) -> int:
+        """Where the next token starts after one of the ``wanted`` characters at ``at``."""
+        if text[at : at + 1] not in tuple(wanted):
+            raise ValueError(f"malformed or truncated document: no {' or '.join(wanted)} at character {at}")
+        return blank.match(text, at + 1).end()
+
+    def members(at: int, opening: str, closing: str) -> Iterator[int]:
+        """Start of each member of the object or array at ``at``; the caller sends back its end."""
+        following = expect(at, opening)
+        more = text[following : following + 1] != closing
+        while more:
+            end = blank.match(text, (yield following)).end()
+            more = text[end : end + 1] != closing
+            following = expect(end, ",") if more else end
+        yield -1 - expect(following, closing)
+
+    found = False
+    fields = members(blank.match(text).end(), "{", "}")
+    at = next(fields)
+    while at >= 0:
+        key, end = decoder.raw_decode(text, at)
+        value = expect(blank.match(text, end).end(), ":")
         if key == "results":
-            if text[i] != "[":
-                raise ValueError("results is not an array")
-            i = skip(i + 1)
-            while i < n and text[i] != "]":
-                _, end = decoder.raw_decode(text, i)
-                yield text[i:end]
-                i = skip(end)
-                if i < n and text[i] == ",":
-                    i = skip(i + 1)
-            i = skip(i + 1)
+            found = True
+            records = members(value, "[", "]")
+            start = next(records)
+            while start >= 0:
+                _, end = decoder.raw_decode(text, start)
+                yield text[start:end]
+                start = records.send(end)
+            end = -1 - start
         else:
-            _, i = decoder.raw_decode(text, i)
-            i = skip(i)
-        if i < n and text[i] == ",":
-            i = skip(i + 1)
+            _, end = decoder.raw_decode(text, value)
+        at = fields.send(end)
+    if not found:
+        raise ValueError("document has no results")
+    if -1 - at != len(text):
+        raise ValueError("document goes on after its end")
 
 
 def _split_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SOURCES[name]).parquet(source_path(source_dir, name))
 
 
+def read_complete_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_source`, but a declared column that the table lacks is an error, not NULL."""
+    present = spark.read.parquet(source_path(source_dir, name)).columns
+    missing = [c for c in schemas.column_names(schemas.SOURCES[name]) if c not in present]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {missing}")
+    return read_source(spark, source_dir, name)
+
+
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Project ``df`` onto a declared column list, casting each column; absent columns read as NULL."""
     present = set(df.columns)

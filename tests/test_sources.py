@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from rxsupply import schemas
 from rxsupply.sources import csv_staging
-from rxsupply.sources.json_docs import read_json_envelope, read_zipped_json
+from rxsupply.sources.json_docs import _iter_results, read_json_envelope, read_zipped_json
 
 # Made-up contact texts with commas, doubled quotes, line breaks, edge spaces and non-ASCII letters.
 AWKWARD = [
@@ -129,3 +129,27 @@ def test_table_helpers_append_count_materialize_and_bind_parameters(spark, scrat
     assert got.first()["n"] == 0
     got = read_table(spark, path, "SELECT count(*) AS n FROM source_table WHERE shortage_id = :s", {"s": 1})
     assert got.first()["n"] == 4
+
+
+@pytest.mark.parametrize(
+    "text",
+    ['{"results": [{"a": 1}', '{"results": [{"a": 1}]', '{"results": [{"a": 1} {"a": 2}]}', '{"results": [{"a": 1},]}', '{"meta": 1}', "{}", "", '{"results": []} x', '{"results": 5}'],
+)
+def test_damaged_documents_are_refused(text):
+    with pytest.raises(ValueError):
+        list(_iter_results(text))
+
+
+def test_records_keep_their_text_and_order():
+    text = ' { "meta" : {"n": [1, 2]}, "results" : [ {"a": "]"} , {"b": [ ]}\n], "more": null } '
+    assert list(_iter_results(text)) == ['{"a": "]"}', '{"b": [ ]}']
+    assert list(_iter_results('{"results": []}')) == []
+
+
+def test_csv_tells_null_from_texts_like_its_token(spark, scratch):
+    texts = [None, "", "\\N", "\\\\N", "\\\\\\N", "N", "\\N\n", "a\\N"]
+    df = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], schemas.SHORTAGE_CONTACTS)
+    path = os.path.join(scratch, "tokens")
+    csv_staging.write_csv(df, path)
+    back = {r[0]: r[2] for r in csv_staging.read_csv(spark, path, schemas.SHORTAGE_CONTACTS).collect()}
+    assert [back[i] for i in range(len(texts))] == texts
