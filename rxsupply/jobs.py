@@ -55,6 +55,16 @@ def enriched(spark: SparkSession, source_dir: str, ids: bool = True) -> DataFram
     return enrich.enriched_rows(s.drop("record_no"), pkgs, prods)
 
 
+def listed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched table's notice columns, for analyses that need nothing from the directory."""
+    return enrich.notice_side(normalize.shortage_rows(notices(spark, source_dir)).drop("record_no"))
+
+
+def matched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched table's notice columns and product codes, for analyses that need no product detail."""
+    return enrich.matched_rows(normalize.shortage_rows(notices(spark, source_dir)).drop("record_no"), packages(spark, source_dir))
+
+
 def wide_join(spark: SparkSession, source_dir: str) -> DataFrame:
     ndc = directory(spark, source_dir)
     return enrich.enrich_with_packaging(
@@ -184,7 +194,7 @@ def route_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.match_rate(enriched(spark, source_dir, ids=False))
+    return analytics.match_rate(matched(spark, source_dir))
 
 
 def marketing_category_impact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,7 +225,7 @@ def route_counts(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame
 
 
 def monthly_new_shortages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.monthly_new_shortages(enriched(spark, source_dir, ids=False))
+    return analytics.monthly_new_shortages(listed(spark, source_dir))
 
 
 def company_labeler_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,11 +236,11 @@ def company_labeler_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_packages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_packages(enriched(spark, source_dir, ids=False))
+    return dashboard.kpi_packages(listed(spark, source_dir))
 
 
 def kpi_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.kpi_products(enriched(spark, source_dir, ids=False))
+    return dashboard.kpi_products(matched(spark, source_dir))
 
 
 def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,11 +343,11 @@ def base_tables(spark: SparkSession, source_dir: str, with_enriched: bool = True
 
 
 def join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.join_coverage(enriched(spark, source_dir, ids=False))
+    return quality.join_coverage(matched(spark, source_dir))
 
 
 def missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.missing_values(enriched(spark, source_dir, ids=False))
+    return quality.missing_values(listed(spark, source_dir))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,11 +355,11 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def invalid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.invalid_dates(enriched(spark, source_dir, ids=False))
+    return quality.invalid_dates(listed(spark, source_dir))
 
 
 def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.status_summary(enriched(spark, source_dir, ids=False))
+    return quality.status_summary(listed(spark, source_dir))
 
 
 def unmatched_sample(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
@@ -375,11 +385,11 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def non_empty_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.non_empty_check(enriched(spark, source_dir, ids=False))
+    return quality.non_empty_check(listed(spark, source_dir))
 
 
 def freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.freshness(enriched(spark, source_dir, ids=False))
+    return quality.freshness(listed(spark, source_dir))
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -438,7 +448,7 @@ def approx_labeler_portfolios(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_duration_quantiles(enriched(spark, source_dir, ids=False))
+    return analytics.approx_duration_quantiles(listed(spark, source_dir))
 
 
 # ---------------------------------------------------------------- revision feed (batch)

@@ -43,15 +43,17 @@ def _product_side(products: DataFrame) -> DataFrame:
     )
 
 
-def enriched_rows(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
-    """The enriched columns without renumbering.
+NOTICE_COLUMNS = ("package_ndc", "generic_name", "company_name", "status", "therapeutic_category", "initial_posting_date", "update_date", "dosage_form", "reason")
+
+
+def notice_side(shortages: DataFrame) -> DataFrame:
+    """What the enriched table takes from the shortage list itself, row by row.
 
-    ``shortages`` is the shortage base table, or cleaned shortage rows that carry
-    ``record_no`` instead of ids. A ``shortage_id`` (load id) or ``record_no`` present on the
-    input is kept under the same name; without either, analyses that never look at ids skip
-    the numbering pass entirely.
+    Both lookups have unique keys, so they neither add nor drop rows: analyses of these columns
+    alone give the same result without any join. A ``shortage_id`` or ``record_no`` present on
+    the input is kept.
     """
-    s = shortages.select(
+    return shortages.select(
         *[c for c in ("shortage_id", "record_no") if c in shortages.columns],
         "package_ndc",
         F.col("generic_name").alias("shortage_generic_name"),
@@ -65,7 +67,16 @@ def enriched_rows(shortages: DataFrame, packages: DataFrame, products: DataFrame
         F.col("dosage_form").alias("shortage_dosage_form"),
         "reason",
     )
-    joined = s.join(_package_side(packages), "package_ndc", "left").join(
+
+
+def matched_rows(shortages: DataFrame, packages: DataFrame) -> DataFrame:
+    """The notice columns with the product code of the notice's package, NULL where there is none."""
+    return notice_side(shortages).join(packages.select("package_ndc", "product_ndc"), "package_ndc", "left")
+
+
+def enriched_rows(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
+    """The enriched columns without renumbering, ids as :func:`notice_side` keeps them."""
+    joined = notice_side(shortages).join(_package_side(packages), "package_ndc", "left").join(
         _product_side(products), "product_ndc", "left"
     )
     cols = [c for c in ENRICHED_COLUMNS if c in joined.columns]
@@ -76,16 +87,13 @@ def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFr
     """``shortages_with_ndc``: enriched rows renumbered 1..N by package, ties by load order.
 
     Load ids follow record order, so cleaned rows that still carry ``record_no`` can be
-    renumbered directly, without first computing their load ids.
+    renumbered directly, without first computing their load ids. Numbers depend on the notices
+    alone and are given before the joins, so no directory text is sorted or checkpointed.
     """
-    rows = enriched_rows(shortages, packages, products)
-    tie = "record_no" if "record_no" in rows.columns else "shortage_id"
-    renumbered = number_rows(
-        rows.withColumnRenamed(tie, "__load_order").drop("shortage_id"),
-        [F.col("package_ndc"), F.col("__load_order")],
-        "shortage_id",
-    )
-    return renumbered.select(*ENRICHED_COLUMNS)
+    order = "record_no" if "record_no" in shortages.columns else "shortage_id"
+    rows = shortages.select(*NOTICE_COLUMNS, F.col(order).alias("__load_order"))
+    numbered = number_rows(rows, [F.col("package_ndc"), F.col("__load_order")], "shortage_id")
+    return enriched_rows(numbered, packages, products).select(*ENRICHED_COLUMNS)
 
 
 def unmatched_shortages(e: DataFrame) -> DataFrame:

@@ -42,3 +42,12 @@ def test_refresh_refuses_a_source_without_a_column(spark, data_dir, scratch):
     with pytest.raises(ValueError, match="product_ndc"):
         jobs.full_refresh(spark, scratch, target)
     assert pipeline.latest_run_id(spark, target) is None
+
+
+@pytest.mark.parametrize(
+    ("job", "joins"),
+    [(jobs.missing_values, 0), (jobs.invalid_dates, 0), (jobs.status_summary, 0), (jobs.kpi_packages, 0), (jobs.monthly_new_shortages, 0), (jobs.match_rate, 1), (jobs.join_coverage, 1), (jobs.kpi_products, 1)],
+)
+def test_analyses_join_only_what_they_need(spark, data_dir, job, joins):
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") == joins
