@@ -596,6 +596,10 @@ def labeler_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return revision_plans.labeler_risk_trend(revisions(spark, source_dir), labelers)
 
 
+def company_risk_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revision_plans.company_risk_history(revisions(spark, source_dir))
+
+
 def discontinuation_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.discontinuation_calendar(revision_plans.current_notices(revisions(spark, source_dir)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rxsupply.functions.classify import fold_status
 from rxsupply.functions.dates import parse_date
-from rxsupply.functions.text import clean_key, fold, strip_edges
+from rxsupply.functions.text import clean_key, fold, is_blank, strip_edges
 from rxsupply.operators.dedupe import keep_first
 from rxsupply.operators.grouping import folded_key
 from rxsupply.operators.numbering import number_rows
@@ -214,6 +214,50 @@ def batch_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def newest_by_day(revisions: DataFrame, kept: Column) -> DataFrame:
+    """Per notice and day on which it landed, ``state``: ``kept`` of the newest version landed by then."""
+    d = parse_date("update_date")
+    version = F.struct(d.isNotNull().alias("dated"), d.alias("d"), F.col("landed_at"), F.col("revision_id"))
+    rows = keyed_revisions(revisions).select(*NOTICE_KEY, landing_day("landed_at").alias("landing_date"), kept.alias("kept"), version.alias("v"))
+    # Newest version landed on each day (an aggregate, combined inside each task), then the
+    # newest version up to each day, running over the notice's days only.
+    per_day = rows.groupBy(*NOTICE_KEY, "landing_date").agg(F.max_by("kept", "v").alias("day_kept"), F.max("v").alias("day_v"))
+    upto = Window.partitionBy(*NOTICE_KEY).orderBy("landing_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select(*NOTICE_KEY, "landing_date", F.max_by("day_kept", "day_v").over(upto).alias("state"))
+
+
+def company_risk_history(revisions: DataFrame) -> DataFrame:
+    """Per company and landing day, distinct packages whose notice is in current shortage by then.
+
+    A notice counts for the company that its newest version names. Only changes are tracked:
+    notices entering or leaving a company's current ones, from these packages doing so, summed
+    per company and day. The counts are then carried over landing days without a change.
+    Companies compare without case and accents and show their smallest spelling in the feed.
+    """
+    holder = F.when((fold_status("status") == "Current") & ~is_blank("company_name"), fold("company_name"))
+    by_day = Window.partitionBy(*NOTICE_KEY).orderBy("landing_date")
+    moved = newest_by_day(revisions, holder).withColumn("before", F.lag("state").over(by_day)).where(~F.col("state").eqNullSafe(F.col("before")))
+    sides = F.array(F.struct(F.col("state").alias("company"), F.lit(1).alias("change")), F.struct(F.col("before").alias("company"), F.lit(-1).alias("change")))
+    notices = moved.select("package_ndc", "landing_date", F.inline(sides)).where("company is not null")
+
+    package_days = Window.partitionBy("company", "package_ndc").orderBy("landing_date")
+    held = notices.groupBy("company", "package_ndc", "landing_date").agg(F.sum("change").alias("change")).select(
+        "company", "package_ndc", "landing_date", (F.sum("change").over(package_days) > 0).cast("int").alias("held")
+    )
+    packages = held.withColumn("change", F.col("held") - F.lag("held", 1, 0).over(package_days)).where("change <> 0")
+
+    company_days = Window.partitionBy("company").orderBy("landing_date")
+    counts = packages.groupBy("company", "landing_date").agg(F.sum("change").alias("change")).select(
+        "company", F.col("landing_date").alias("since"), F.sum("change").over(company_days).alias("current_packages"), F.lead("landing_date").over(company_days).alias("until")
+    )
+    days = revisions.select(landing_day("landed_at").alias("landing_date")).distinct()
+    last = days.agg(F.max("landing_date")).first()[0]
+    span = F.sequence("since", F.coalesce(F.date_sub("until", 1), F.lit(last).cast("date")))
+    shown = revisions.where("company_name is not null").groupBy(fold("company_name").alias("company")).agg(F.min("company_name").alias("company_name"))
+    carried = counts.where("current_packages > 0").select("company", "current_packages", F.explode(span).alias("landing_date"))
+    return carried.join(days, "landing_date").join(shown, "company").select("landing_date", "company_name", F.col("current_packages").cast("bigint"))
+
+
 def labeler_risk_trend(revisions: DataFrame, labelers: DataFrame) -> DataFrame:
     """Per labeler, notices whose newest landed version is current, after each day it changes.
 
@@ -223,21 +267,7 @@ def labeler_risk_trend(revisions: DataFrame, labelers: DataFrame) -> DataFrame:
     summed per labeler and day, and a running sum over the labeler's days gives its count.
     Only days on which a labeler's count changes are reported.
     """
-    d = parse_date("update_date")
-    version = F.struct(d.isNotNull().alias("dated"), d.alias("d"), F.col("landed_at"), F.col("revision_id"))
-    rows = keyed_revisions(revisions).select(
-        *NOTICE_KEY,
-        landing_day("landed_at").alias("landing_date"),
-        fold_status("status").alias("status"),
-        version.alias("v"),
-    )
-    # Newest version landed on each day (an aggregate, combined inside each task), then the
-    # newest version up to each day, running over the notice's days only.
-    per_day = rows.groupBy(*NOTICE_KEY, "landing_date").agg(
-        F.max_by("status", "v").alias("day_status"), F.max("v").alias("day_v")
-    )
-    upto = Window.partitionBy(*NOTICE_KEY).orderBy("landing_date").rowsBetween(Window.unboundedPreceding, 0)
-    daily = per_day.withColumn("state", F.max_by("day_status", "day_v").over(upto))
+    daily = newest_by_day(revisions, fold_status("status"))
     by_day = Window.partitionBy(*NOTICE_KEY).orderBy("landing_date")
     current = F.coalesce(F.col("state") == F.lit("Current"), F.lit(False)).cast("int")
     deltas = daily.select(

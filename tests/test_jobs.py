@@ -3,9 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from rxsupply import jobs
-from rxsupply.plans import pipeline, quality
+from rxsupply import jobs, schemas
+from rxsupply.plans import pipeline, quality, revisions
 from rxsupply.sources.tables import source_path
 
 
@@ -51,3 +52,20 @@ def test_refresh_refuses_a_source_without_a_column(spark, data_dir, scratch):
 def test_analyses_join_only_what_they_need(spark, data_dir, job, joins):
     plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftOuter") == joins
+
+
+def test_company_history_counts_packages_once_and_ignores_late_rows(spark):
+    # Made-up feed: two notices on one package, a late row, and a notice that ends.
+    rows = [
+        (1, "2025-01-01", "p1", "01/01/2025", "Acme", "Current", "01/01/2025"),
+        (2, "2025-01-02", "p1", "01/02/2025", "ACME", "Current", "01/02/2025"),
+        (3, "2025-01-03", "p1", "01/01/2025", "Acme", "Resolved", "01/03/2025"),
+        (4, "2025-01-04", "p1", "01/01/2025", "Acme", "Current", "01/02/2025"),
+        (5, "2025-01-06", "p1", "01/02/2025", "Acme", "Resolved", "01/06/2025"),
+        (6, "2025-01-06", "p2", "01/06/2025", "  ", "Current", "01/06/2025"),
+    ]
+    landed = spark.createDataFrame(rows, "revision_id long, day string, package_ndc string, initial_posting_date string, company_name string, status string, update_date string")
+    feed = landed.withColumn("landed_at", landed.day.cast("timestamp")).drop("day")
+    feed = feed.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.struct_type(schemas.SHORTAGE_REVISIONS).fields if f.name not in feed.columns))
+    got = sorted((str(r[0]), r[1], r[2]) for r in revisions.company_risk_history(feed).collect())
+    assert got == [(f"2025-01-0{day}", "ACME", 1) for day in (1, 2, 3, 4)]
