@@ -8,18 +8,22 @@ stretches of words with a digit or an at sign ("islands") are read. Dynamic prog
 an island chooses borders and kinds together, an entity being at most ``LONGEST`` pieces long.
 
 The model learns from the corpus: base spans of islands are its labels, phone spans also
-without the plus sign. It sees at most ``SHAPES`` different island shapes.
+without the plus sign. An island's shape leaves out which letters and digits it has, and a
+digest is one shape whatever it holds. Of each set of kinds that islands are labelled with, and
+of unlabelled ones, the model sees the ``SHAPES`` most frequent shapes, so that what is common
+in a large corpus takes no place from the other kinds.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsupply.llm.words import text_blocks
@@ -38,6 +42,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD, _TOLD = re.compile(r"\S+"), re.compile(r"[0-9@]")
+_DIGEST = re.compile(r"(?<![0-9A-Za-z])(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])[0-9A-Za-z]{16,}")
 _PIECE = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 _SIGNS = np.zeros(256, bool)
 _SIGNS[[*range(48, 58), 64]] = True
@@ -205,9 +210,13 @@ def _telling(column: pa.Array) -> Iterator[tuple[int, str | None]]:
             yield first + row, data[offsets[row] : offsets[row + 1]].tobytes().decode("utf-8", "replace") if told else None
 
 
+def _shape(island: str) -> str:
+    return re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", re.sub("[0-9]", "9", _DIGEST.sub("#", island))))
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = {}
+        rows, seen = {}, Counter()
         for _, text in _telling(batch.column(0)):
             if text is None:
                 continue
@@ -217,17 +226,20 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 own = text[start:end]
                 labels = [(a - start, b - start, kind) for a, b, kind in base if start <= a and b <= end]
-                shape = re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", re.sub("[0-9]", "9", own))) + str([k for *_, k in labels])
-                rows.setdefault(shape, (own, ";".join(f"{a}:{b}:{k}" for a, b, k in labels)))
+                shape = _shape(own) + str([k for *_, k in labels])
+                seen[shape] += 1
+                rows.setdefault(shape, (own, ";".join(f"{a}:{b}:{k}" for a, b, k in labels), " ".join(sorted({k for *_, k in labels}))))
         if rows:
-            texts, labels = zip(*rows.values(), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(list(rows)), pa.array(texts), pa.array(labels)], names=["shape", "island", "labels"])
+            columns = [list(rows), *zip(*rows.values(), strict=True), [seen[shape] for shape in rows]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shape", "island", "labels", "kinds", "n"])
 
 
 def train(documents: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Fit the model to islands of the documents, one of each shape, ``SHAPES`` at most."""
-    found = documents.select(F.col(text_col).alias("text")).mapInArrow(_examples, "shape string, island string, labels string")
-    rows = found.groupBy("shape").agg(F.min(F.struct("island", "labels")).alias("one")).orderBy(F.xxhash64("shape"), "shape").limit(SHAPES).select("one.*").collect()
+    """Fit the model to islands of the documents, one of each shape, the ``SHAPES`` most frequent ones of each set of kinds."""
+    found = documents.select(F.col(text_col).alias("text")).mapInArrow(_examples, "shape string, island string, labels string, kinds string, n bigint")
+    shapes = found.groupBy("kinds", "shape").agg(F.min(F.struct("island", "labels")).alias("one"), F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("kinds").orderBy(F.desc("n"), "shape"))
+    rows = shapes.withColumn("place", place).where(F.col("place") <= SHAPES).orderBy("kinds", "place").select("one.*").collect()
     examples = []
     for row in rows:
         spans = [(int(a), int(b), kind) for a, b, kind in (s.split(":") for s in row.labels.split(";") if s)]
