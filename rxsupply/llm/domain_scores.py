@@ -1,45 +1,48 @@
 """Score documents by how much more a target domain's language model expects them.
 
-Two trigram models over the same symbols and with the same smoothing are counted from the
+Two models over the same words and word pairs and with the same smoothing are counted from the
 corpus, one from the documents of a target domain and one from all. A document's score is the
-mean over its symbols of the loss under the target model minus the loss under the background
-model: the lower, the closer to the target. Background counts are scaled to the target's
-size, so that smoothing weighs alike in both.
-
-Symbols are the text's UTF-8 bytes in seven bits (white space is one symbol, bytes of
-non-ASCII characters share 32). So the counts of all documents fit a table of ``SLOTS``
-counters without any two trigrams sharing one, and what tasks send and hold is bounded.
-Documents are halved by a hash of their id, and each half is scored with the counts of the
-other one, so that no document meets itself in a model.
+mean over its words and pairs of the loss under the target model minus the loss under the
+background model: the lower, the closer to the target. Background counts are scaled to the
+target's size, so that smoothing weighs alike in both.
+
+Words are lower-case runs of letters and digits; punctuation marks, and characters of scripts
+that put no space between words, stand alone. Every word and pair has its own count in a Spark
+table, however many there are. Documents are halved by a hash of their id, and each half is
+scored with the counts of the other one, so that no document meets itself in a model. What
+occurs in one half only is unseen to the other and needs no row.
+
+The ``COMMON`` most frequent words and pairs are sent to all tasks. Any other one makes up less
+than 1/``COMMON`` of the corpus, so joining the rest to the documents has no hot keys.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections import Counter
 from collections.abc import Iterator
+from math import log
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rxsupply.llm.words import SPACE, text_blocks
+from rxsupply.session import work_folder
 
-SYMBOLS = 128
-SLOTS = SYMBOLS**3
-#: Weights of trigrams, bigrams and single symbols; the count that every symbol has beforehand.
-WEIGHTS, PRIOR = (0.6, 0.3, 0.1), 1.0
-SYMBOL = np.arange(256, dtype=np.int32)
-SYMBOL[128:] &= 31
-SYMBOL[SPACE] = 32
+COMMON = 20_000
+#: The count that every word and pair has beforehand.
+PRIOR = 0.1
+#: Characters of text that a task counts at once.
+BLOCK = 1 << 21
+_ALONE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_ALONE}]|[^\W{_ALONE}]+|[^\w\s]")
 
 
-def trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counter of the trigram that ends at each byte, every text preceded by white space; and each row's size."""
-    sizes = np.diff(offsets)
-    symbols = np.full(len(data) + 2 * len(sizes), 32, np.int32)
-    symbols[np.arange(len(data)) + np.repeat(2 * np.arange(1, len(sizes) + 1), sizes)] = SYMBOL[data]
-    slots = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
-    return slots[np.arange(len(data)) + np.repeat(2 * np.arange(len(sizes)), sizes)], sizes
+def grams(text: str) -> list[str]:
+    """The words of a text and its pairs of neighbouring words."""
+    words = _WORD.findall(text.lower())
+    return words + [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
 def _half(id_col: str) -> Column:
@@ -47,61 +50,78 @@ def _half(id_col: str) -> Column:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counters of a partition by half (2) and by whether a document is of the target."""
-    total = np.zeros((4, SLOTS), np.int64)
+    """How often each word and pair occurs in a block of texts, by half and by whether a document is of the target."""
+    def rows(counts: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
+        for kind, own in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(own), pa.int32()), pa.array(list(own), pa.string()), pa.array(list(own.values()), pa.int64())], names=["kind", "gram", "n"])
+
+    counts, held = {}, 0
     for batch in batches:
-        kind = batch.column(0).to_numpy()
-        for first, end, data, offsets in text_blocks(batch.column(1)):
-            slots, sizes = trigrams(data, offsets)
-            own = np.repeat(kind[first:end], sizes)
-            for k in np.unique(kind[first:end]):
-                total[k] += np.bincount(slots[own == k], minlength=SLOTS)
-    seen = np.flatnonzero(total.any(axis=0))
-    if len(seen):
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *(pa.array(c[seen]) for c in total)], names=["slot", "n0", "n1", "n2", "n3"])
-
-
-def losses(counts: np.ndarray, size: float) -> np.ndarray:
-    """The loss of each trigram's last symbol under counts scaled to ``size`` symbols."""
-    total = counts.sum()
-    cube = (counts * (size / total if total else 0.0)).reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pairs = cube.sum(axis=0)
-    single = pairs.sum(axis=0) + PRIOR
-    single /= single.sum()
-    after_one = (pairs + PRIOR * single) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
-    after_two = (cube + PRIOR * after_one) / (cube.sum(axis=2, keepdims=True) + PRIOR)
-    return -np.log(WEIGHTS[0] * after_two + WEIGHTS[1] * after_one + WEIGHTS[2] * single).astype(np.float32).ravel()
+        for kind, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            text = text.as_py() or ""
+            counts.setdefault(kind, Counter()).update(grams(text))
+            held += len(text)
+            if held >= BLOCK:
+                yield from rows(counts)
+                counts, held = {}, 0
+    yield from rows(counts)
 
 
 def domain_scores(documents: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document ``id, n_bytes, target_loss, background_loss, score``.
 
     ``target`` holds the ids of the target's documents in ``id_col``. Losses and scores are
-    null for empty texts. With no target document every score is near 0.
+    null for texts without words. With no target document every score is 0.
     """
+    spark = documents.sparkSession
     chosen = target.select(F.col(id_col).cast("bigint").alias("_target")).distinct()
-    marked = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).join(chosen, F.col("id") == F.col("_target"), "left")
+    rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    marked = rows.join(chosen, F.col("id") == F.col("_target"), "left")
     kinds = marked.select((_half("id") * 2 + F.col("_target").isNotNull().cast("int")).alias("kind"), "text")
-    counted = kinds.mapInArrow(_count, "slot int, n0 bigint, n1 bigint, n2 bigint, n3 bigint").groupBy("slot").agg(*(F.sum(f"n{k}").alias(f"n{k}") for k in range(4)))
-    table = counted.toArrow()
-    counts = np.zeros((4, SLOTS))
-    counts[:, table.column("slot").to_numpy()] = [table.column(f"n{k}").to_numpy() for k in range(4)]
-    models = []
+    counted = kinds.mapInArrow(_count, "kind int, gram string, n bigint").groupBy("gram").agg(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(4)))
+    seen, path = Observation(), f"{work_folder(spark, f'domain-{uuid.uuid4().hex}')}/counts"
+    counted = counted.observe(seen, F.count(F.lit(1)).alias("different"), *(F.coalesce(F.sum(f"n{k}"), F.lit(0)).alias(f"n{k}") for k in range(4)))
+    counted.where("n0 + n1 > 0 and n2 + n3 > 0").write.parquet(path)
+    total, table = seen.get, spark.read.parquet(path)
+
+    gains = []
     for half in (0, 1):
-        aim, rest = counts[3 - 2 * half], counts[2 - 2 * half]
-        models.append((losses(aim, aim.sum()), losses(aim + rest, aim.sum())))
+        aim, rest = f"n{3 - 2 * half}", f"n{2 - 2 * half}"
+        scale = total[aim] / max(1, total[aim] + total[rest])
+        gains += [F.log1p(F.col(aim) / PRIOR).alias(f"aim{half}"), F.log1p((F.col(aim) + F.col(rest)) * F.lit(scale / PRIOR)).alias(f"all{half}")]
+    # The loss of what a model has not seen; a seen word or pair gains on it.
+    unseen = [log(max(1, total["different"]) + total[f"n{3 - 2 * half}"] / PRIOR) for half in (0, 1)]
+    gained = table.select("gram", (F.col("n0") + F.col("n1") + F.col("n2") + F.col("n3")).alias("n"), *gains)
+    common = {r.gram: ((r.aim0, r.all0), (r.aim1, r.all1)) for r in gained.orderBy(F.desc("n"), "gram").limit(COMMON).collect()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per document with what its common words gain, and one for each other word or pair."""
+        names = ["key", "half", "gram", "n", "size", "aim", "all"]
+        types = [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         for batch in batches:
-            half = batch.column(1).to_numpy()
-            for begin, end, data, offsets in text_blocks(batch.column(2)):
-                slots, sizes = trigrams(data, offsets)
-                sums, full, own = np.zeros((2, end - begin)), np.flatnonzero(sizes), half[begin:end]
-                for h in np.unique(own[full]):
-                    for k in (0, 1):
-                        sums[k, full] = np.where(own[full] == h, np.add.reduceat(models[h][k][slots], offsets[:-1][full], dtype=np.float64), sums[k, full])
-                mean = [pa.array(s / np.maximum(sizes, 1), mask=sizes == 0) for s in (*sums, sums[0] - sums[1])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), pa.array(sizes.astype(np.int64)), *mean], names=["id", "n_bytes", "target_loss", "background_loss", "score"])
-
-    rows = documents.select(F.col(id_col).cast("bigint").alias("id"), _half(id_col).alias("half"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, "id bigint, n_bytes bigint, target_loss double, background_loss double, score double")
+            out, held = [], 0
+            for key, half, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                text = text.as_py() or ""
+                own, aim, whole = Counter(grams(text)), 0.0, 0.0
+                for gram, n in own.items():
+                    if (gain := common.get(gram)) is None:
+                        out.append((key, half, gram, n, 0, 0.0, 0.0))
+                    else:
+                        aim, whole = aim + n * gain[half][0], whole + n * gain[half][1]
+                out.append((key, half, f" {key}", 0, own.total(), aim, whole))
+                held += len(text)
+                if held >= BLOCK:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
+                    out, held = [], 0
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
+
+    keyed = rows.select(F.xxhash64("id", "text").alias("key"), _half("id").alias("half"), "text")
+    parts = keyed.mapInArrow(score, "key bigint, half int, gram string, n bigint, size bigint, aim double, all double")
+    joined = parts.join(gained.drop("n"), "gram", "left")
+    gain = {k: F.sum(F.col(k) + F.col("n") * F.coalesce(F.when(F.col("half") == 0, F.col(f"{k}0")).otherwise(F.col(f"{k}1")), F.lit(0.0))) for k in ("aim", "all")}
+    means = joined.groupBy("key", "half").agg(F.sum("size").alias("size"), gain["aim"].alias("aim_gain"), gain["all"].alias("all_gain")).where("size > 0")
+    base = F.when(F.col("half") == 0, F.lit(unseen[0])).otherwise(F.lit(unseen[1]))
+    means = means.select("key", (base - F.col("aim_gain") / F.col("size")).alias("target_loss"), (base - F.col("all_gain") / F.col("size")).alias("background_loss"))
+    sizes = rows.select("id", F.xxhash64("id", "text").alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+    return sizes.join(means, "key", "left").select("id", "n_bytes", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))
