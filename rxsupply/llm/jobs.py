@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsupply.llm import domain_scores, edit_windows, packing, page_text, pareto_mix, quality_rules, repeated_bytes, rotation_codes, setsketch_dedup, span_crf, text_stats
+from rxsupply.llm import domain_scores, edit_windows, packing, page_text, pareto_mix, piece_encoding, quality_rules, repeated_bytes, rotation_codes, setsketch_dedup, span_crf, text_stats, whitening
 from rxsupply.session import checkpoint_root
 from rxsupply.sources.tables import source_path
 
@@ -91,3 +91,46 @@ def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How close each document's language is to that of documents labelled as good text."""
     good = table(spark, folder, "labels").where("quality = 1")
     return domain_scores.domain_scores(table(spark, folder, "documents"), good).withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 16) -> DataFrame:
+    """Vectors on a grid of 1/64, as coordinates along their principal components of unit variance.
+
+    One row per vector and component. ``deviation`` is the squared distance from the mean, times
+    the squared number of different vectors; it is null where that exceeds a long.
+    """
+    rows = whitening.sound_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    grid = rows.select("vec_id", F.expr("transform(embedding, c -> floor(64D * c) + 1000000L)").alias("vector"))
+    model, different = whitening.fit(grid, components)
+    sums = F.array(*[F.lit(int(total)).cast("bigint") for total in model.sums]).cast("array<bigint>")
+    distances = F.zip_with("vector", sums, lambda x, total: model.count * x - total)
+    squares = F.aggregate(distances, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    each = model.apply(grid).select("vec_id", squares.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(model.identity_error(different)).alias("identity_error"),
+    )
+
+
+def model_file(name: str = "piece_bpe_32k.model", folder: str | None = None) -> bytes:
+    """A SentencePiece model; the folder defaults to the environment's ``TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into pieces and decode it again; hashes of both, and the bytes covered."""
+    model = model_file()
+    coded = piece_encoding.decode(piece_encoding.encode(table(spark, folder, "documents"), model), model)
+    return coded.select(
+        F.col("id").alias("doc_id"),
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.element_at("offsets", -1).cast("bigint").alias("n_bytes"),
+    )
