@@ -125,8 +125,7 @@ def model_file(name: str = "piece_bpe_32k.model", folder: str | None = None) ->
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into pieces and decode it again; hashes of both, and the bytes covered."""
-    model = model_file()
-    coded = piece_encoding.decode(piece_encoding.encode(table(spark, folder, "documents"), model), model)
+    coded = piece_encoding.encode(table(spark, folder, "documents"), model_file(), decoded=True)
     return coded.select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -26,7 +26,6 @@ from rxsupply.llm.words import prefix_sums, range_hash, text_blocks
 MARK = "▁"
 #: Different words that a process remembers before it starts anew.
 KNOWN_WORDS = 1_500_000
-SCHEMA = "ids array<int>, offsets array<int>"
 
 
 def message(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -242,24 +241,32 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).astype(np.int32)))
 
 
-def encode(documents: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(documents: DataFrame, model: bytes, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, ids, offsets`` per document; ``model`` is the content of a model file.
 
+    With ``decoded``, what the ids give when they are decoded is added in the same pass, so that
+    encoded documents needn't be sent to Python again (see :func:`decode`).
+
     ``ids`` ends with the end id. Piece k comes from the bytes ``offsets[k]`` to ``offsets[k + 1]``
     of the text in UTF-8; a marked space that the model puts before a text comes from none. A null
     text counts as an empty one, which gives the end id alone, and bytes that aren't UTF-8 as the
     replacement character. Repeated rows stay.
     """
 
+    names = ["id", "ids", "offsets", *(["decoded"] if decoded else [])]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(model)
         for batch in batches:
             for first, end, *_ in text_blocks(batch.column("text")):
                 found = own.encode(batch.column("text")[first:end].to_pylist())
-                yield pa.RecordBatch.from_arrays([batch.column("id")[first:end], *(_lists([f[i] for f in found]) for i in (0, 1))], names=["id", "ids", "offsets"])
+                columns = [batch.column("id")[first:end], *(_lists([f[i] for f in found]) for i in (0, 1))]
+                if decoded:
+                    columns.append(pa.array([own.whole.decode(ids.tolist()) for ids, _ in found], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     text = F.make_valid_utf8(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    return documents.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text")).mapInArrow(run, f"id bigint, {SCHEMA}")
+    return documents.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text")).mapInArrow(run, f"id bigint, ids array<int>, offsets array<int>{', decoded string' if decoded else ''}")
 
 
 def decode(encoded: DataFrame, model: bytes, ids_col: str = "ids") -> DataFrame:

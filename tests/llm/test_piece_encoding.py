@@ -48,4 +48,6 @@ def test_documents_round_trip(spark):
     got = piece_encoding.decode(piece_encoding.encode(documents, model), model).collect()
     assert sorted((r.id or -1, r.decoded) for r in got) == sorted((i or -1, t or "") for i, t, _ in rows)
     assert all(r.offsets[-1] == len(r.decoded.encode()) and len(r.offsets) == len(r.ids) + 1 for r in got)
+    at_once = piece_encoding.encode(documents, model, decoded=True).collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, got))
     assert piece_encoding.encode(documents.limit(0), model).count() == 0

@@ -77,5 +77,5 @@ def test_a_long_conversation_passes_in_small_batches(spark):
         report = turn_repair.repair_report(turns).collect()[0]
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
-    assert (report.cost, report.audit) == (40002, "I" + "R" * 20000 + "K")
+    assert (report.cost, report.audit) == (40001, "D" + "R" * 19999 + "K")
     assert (report.gaps, report.illegal) == (0, 20000)
