@@ -16,7 +16,7 @@ from rxsupply import schemas
 from rxsupply.plans import analytics, dashboard, enrich, models, normalize, notebook, pipeline, quality, views
 from rxsupply.plans import revisions as revision_plans
 from rxsupply.session import work_folder
-from rxsupply.sources.tables import read_complete_source, read_source
+from rxsupply.sources.tables import append_batches, materialize, read_complete_source, read_source
 from rxsupply.streaming import feed
 from rxsupply.streaming import jobs as stream_jobs
 
@@ -40,15 +40,18 @@ def products(spark: SparkSession, source_dir: str) -> DataFrame:
     return normalize.normalize_ndc_products(directory(spark, source_dir))
 
 
-def packages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return normalize.normalize_ndc_packages(directory(spark, source_dir))
+def packages(spark: SparkSession, source_dir: str, detail: bool = True) -> DataFrame:
+    return normalize.normalize_ndc_packages(directory(spark, source_dir), detail)
 
 
-def enriched(spark: SparkSession, source_dir: str, ids: bool = True) -> DataFrame:
-    """The enriched shortage table; with ``ids=False`` the ``shortage_id`` column is left out."""
+def enriched(spark: SparkSession, source_dir: str, ids: bool = True, detail: bool = True) -> DataFrame:
+    """The enriched shortage table; with ``ids=False`` the ``shortage_id`` column is left out.
+
+    With ``detail=False`` package descriptions and dates are neither read nor returned.
+    """
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
-    pkgs = normalize.normalize_ndc_packages(ndc)
+    pkgs = normalize.normalize_ndc_packages(ndc, detail)
     s = normalize.shortage_rows(notices(spark, source_dir)).drop("contact_info")
     if ids:
         return enrich.enrich_shortages(s, pkgs, prods)
@@ -62,7 +65,7 @@ def listed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def matched(spark: SparkSession, source_dir: str) -> DataFrame:
     """The enriched table's notice columns and product codes, for analyses that need no product detail."""
-    return enrich.matched_rows(normalize.shortage_rows(notices(spark, source_dir)).drop("record_no"), packages(spark, source_dir))
+    return enrich.matched_rows(normalize.shortage_rows(notices(spark, source_dir)).drop("record_no"), packages(spark, source_dir, detail=False))
 
 
 def wide_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,18 +79,14 @@ def wide_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_table(spark: SparkSession, df: DataFrame, name: str, target_root: str | None) -> DataFrame:
-    """Write base table ``name`` into a new folder under ``target_root``; return a reader over it."""
-    root = target_root or _run_folder(spark, "base-tables")
-    path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    """Write base table ``name`` under ``target_root``, in place of an earlier one; return a reader over it."""
+    return materialize(df, target_root or _run_folder(spark, "base-tables"), name)
 
 
 def _write_audit(spark: SparkSession, source_dir: str, name: str, target_root: str | None) -> None:
     """Record rows dropped by key cleaning and by dedupe next to the table."""
-    root = target_root or _run_folder(spark, "base-tables")
     audit = quality.cleaning_audit(directory(spark, source_dir), notices(spark, source_dir))
-    audit.where(audit.table_name == name).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}_cleaning_audit")
+    _write_table(spark, audit.where(audit.table_name == name), f"{name}_cleaning_audit", target_root)
 
 
 def normalize_ndc_products(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
@@ -115,7 +114,7 @@ def normalize_contacts(spark: SparkSession, source_dir: str, target_root: str |
 
 
 def enrich_shortages(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
-    """Write the enriched table (a fresh table each run) and check it has one row per shortage row."""
+    """Write the enriched table (in place of an earlier one) and check it has one row per shortage row."""
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
     pkgs = normalize.normalize_ndc_packages(ndc)
@@ -144,7 +143,7 @@ def enrich_with_packaging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_shortages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return enrich.unmatched_shortages(enriched(spark, source_dir))
+    return enrich.unmatched_shortages(enriched(spark, source_dir, detail=False))
 
 
 # ---------------------------------------------------------------- views
@@ -155,34 +154,34 @@ def current_package_shortages(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def multi_package_shortages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.multi_package_shortages(enriched(spark, source_dir, ids=False))
+    return views.multi_package_shortages(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def manufacturer_risk_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.manufacturer_risk_analysis(enriched(spark, source_dir, ids=False))
+    return views.manufacturer_risk_analysis(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def current_manufacturer_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.current_manufacturer_risk(enriched(spark, source_dir, ids=False))
+    return views.current_manufacturer_risk(enriched(spark, source_dir, ids=False, detail=False))
 
 
 # ---------------------------------------------------------------- analyses
 
 
 def top_manufacturers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    return analytics.top_manufacturers(enriched(spark, source_dir, ids=False), n)
+    return analytics.top_manufacturers(enriched(spark, source_dir, ids=False, detail=False), n)
 
 
 def brand_vs_generic(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return analytics.brand_vs_generic(enriched(spark, source_dir, ids=False), as_of)
+    return analytics.brand_vs_generic(enriched(spark, source_dir, ids=False, detail=False), as_of)
 
 
 def top_multi_package_products(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
-    return analytics.top_multi_package_products(enriched(spark, source_dir, ids=False), n)
+    return analytics.top_multi_package_products(enriched(spark, source_dir, ids=False, detail=False), n)
 
 
 def product_type_duration(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return analytics.product_type_duration(enriched(spark, source_dir, ids=False), as_of)
+    return analytics.product_type_duration(enriched(spark, source_dir, ids=False, detail=False), as_of)
 
 
 def package_type_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +189,7 @@ def package_type_distribution(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def route_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.route_distribution(enriched(spark, source_dir, ids=False))
+    return analytics.route_distribution(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,7 +197,7 @@ def match_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def marketing_category_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.marketing_category_impact(enriched(spark, source_dir, ids=False))
+    return analytics.marketing_category_impact(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def longest_running_shortages(spark: SparkSession, source_dir: str, as_of=None, n: int = 50) -> DataFrame:
@@ -210,7 +209,7 @@ def portfolio_vs_risk(
 ) -> DataFrame:
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
-    pkgs = normalize.normalize_ndc_packages(ndc)
+    pkgs = normalize.normalize_ndc_packages(ndc, detail=False)
     s = normalize.shortage_rows(notices(spark, source_dir)).drop("record_no", "contact_info")
     e = enrich.enriched_rows(s, pkgs, prods)
     return analytics.portfolio_vs_risk(e, prods, min_portfolio, n)
@@ -221,7 +220,7 @@ def package_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def route_counts(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
-    return analytics.route_counts(enriched(spark, source_dir, ids=False), n)
+    return analytics.route_counts(enriched(spark, source_dir, ids=False, detail=False), n)
 
 
 def monthly_new_shortages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,7 +228,7 @@ def monthly_new_shortages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def company_labeler_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.company_labeler_mismatch(enriched(spark, source_dir, ids=False))
+    return analytics.company_labeler_mismatch(enriched(spark, source_dir, ids=False, detail=False))
 
 
 # ---------------------------------------------------------------- dashboard
@@ -244,13 +243,13 @@ def kpi_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.facet_values(enriched(spark, source_dir, ids=False))
+    return dashboard.facet_values(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def filtered_brand_duration(
     spark: SparkSession, source_dir: str, filters: dashboard.Filters | None = None, as_of=None
 ) -> DataFrame:
-    return dashboard.filtered_brand_duration(enriched(spark, source_dir, ids=False), filters, as_of)
+    return dashboard.filtered_brand_duration(enriched(spark, source_dir, ids=False, detail=False), filters, as_of)
 
 
 def filtered_package_types(
@@ -270,11 +269,11 @@ def drill_down(
 
 
 def brand_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.brand_share(enriched(spark, source_dir, ids=False))
+    return dashboard.brand_share(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def product_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.product_type_counts(enriched(spark, source_dir, ids=False))
+    return dashboard.product_type_counts(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def shortage_detail(spark: SparkSession, source_dir: str, as_of=None, n: int = 50) -> DataFrame:
@@ -351,7 +350,7 @@ def missing_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.duplicate_keys(enriched(spark, source_dir))
+    return quality.duplicate_keys(enriched(spark, source_dir, detail=False))
 
 
 def invalid_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,14 +362,14 @@ def status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_sample(spark: SparkSession, source_dir: str, n: int = 15) -> DataFrame:
-    return quality.unmatched_sample(enriched(spark, source_dir), n)
+    return quality.unmatched_sample(enriched(spark, source_dir, detail=False), n)
 
 
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the published tables; ids do not change counts, so none are assigned."""
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
-    pkgs = normalize.normalize_ndc_packages(ndc)
+    pkgs = normalize.normalize_ndc_packages(ndc, detail=False)
     rows = normalize.shortage_rows(notices(spark, source_dir))
     pairs = rows.where(rows.contact_info.isNotNull() & (rows.contact_info != "")).select("package_ndc", "contact_info").distinct()
     return quality.table_row_counts(
@@ -437,13 +436,13 @@ def current_shortage_contacts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def company_alias_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.company_alias_clusters(enriched(spark, source_dir, ids=False))
+    return analytics.company_alias_clusters(enriched(spark, source_dir, ids=False, detail=False))
 
 
 def approx_labeler_portfolios(spark: SparkSession, source_dir: str) -> DataFrame:
     ndc = directory(spark, source_dir)
     return analytics.approx_labeler_portfolios(
-        normalize.normalize_ndc_products(ndc), normalize.normalize_ndc_packages(ndc)
+        normalize.normalize_ndc_products(ndc), normalize.normalize_ndc_packages(ndc, detail=False)
     )
 
 
@@ -461,7 +460,7 @@ def late_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def notice_status_history(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Status periods per notice, maintained incrementally from the landed feed."""
     run = target or _run_folder(spark, "status-history")
-    stream_jobs.maintain_status_history(_feed(spark, source_dir), f"{run}/feed", f"{run}/periods", f"{run}/checkpoint")
+    stream_jobs.maintain_status_history(_feed(spark, source_dir, run), f"{run}/feed", f"{run}/periods", f"{run}/checkpoint")
     return stream_jobs.latest_snapshot(spark, f"{run}/periods", stream_jobs.PERIODS_DDL)
 
 
@@ -470,15 +469,20 @@ def daily_landing_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- revision feed (streaming)
-# The feed's jobs keep their tables and progress in ``target``. Run again with the same folder,
-# a job takes only the files that landed since, also after a stop; without one it starts afresh.
+# The feed's jobs keep their tables and progress in ``target``. Each first appends the batches that
+# landed since to a history there, which its stream then reads: however the feed's files are named,
+# split or rewritten, the stream gets every row once. Without a ``target`` a job starts afresh.
+
 
-#: Matches the feed's table alone, whether it landed as one file or as a folder of part files.
-FEED_TABLE = "shortage_revisions.parq*"
+def _landed(spark: SparkSession, source_dir: str, run: str) -> str:
+    """Bring the feed's history in ``run`` up to date; returns its folder."""
+    history = f"{run}/history"
+    append_batches(revisions(spark, source_dir), history, schemas.SHORTAGE_REVISIONS, "batch_id", "revision_id")
+    return history
 
 
-def _feed(spark: SparkSession, source_dir: str):
-    return feed.feed_stream(spark, f"{source_dir.rstrip('/')}/{FEED_TABLE}")
+def _feed(spark: SparkSession, source_dir: str, run: str) -> DataFrame:
+    return feed.feed_stream(spark, _landed(spark, source_dir, run))
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -486,30 +490,28 @@ def _run_folder(spark: SparkSession, name: str) -> str:
 
 
 def append_revision_batches(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the landed feed into an append-only history table; report rows per batch."""
+    """Append the landed batches that the history table lacks; report rows per batch."""
     run = target or _run_folder(spark, "revision-history")
-    stream_jobs.append_history(_feed(spark, source_dir), f"{run}/history", f"{run}/checkpoint")
-    history = spark.read.schema(schemas.SHORTAGE_REVISIONS).parquet(f"{run}/history")
-    return revision_plans.batch_summary(history)
+    return revision_plans.batch_summary(spark.read.schema(schemas.SHORTAGE_REVISIONS).parquet(_landed(spark, source_dir, run)))
 
 
 def _lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     ndc = directory(spark, source_dir)
-    lookup = stream_jobs.product_lookup(normalize.normalize_ndc_packages(ndc), normalize.normalize_ndc_products(ndc))
+    lookup = stream_jobs.product_lookup(normalize.normalize_ndc_packages(ndc, detail=False), normalize.normalize_ndc_products(ndc))
     return lookup.checkpoint(eager=True)
 
 
 def streaming_notice_enrichment(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Enrich the feed as it lands into an append-only table, then read that table."""
     run = target or _run_folder(spark, "enriched-feed")
-    stream_jobs.enrich_feed(_feed(spark, source_dir), _lookup(spark, source_dir), f"{run}/rows", f"{run}/checkpoint")
+    stream_jobs.enrich_feed(_feed(spark, source_dir, run), _lookup(spark, source_dir), f"{run}/rows", f"{run}/checkpoint")
     return stream_jobs.read_enriched_feed(spark, f"{run}/rows")
 
 
 def _current_state_run(spark: SparkSession, source_dir: str, target: str | None) -> str:
     run = target or _run_folder(spark, "notice-state")
     stream_jobs.maintain_current_state(
-        _feed(spark, source_dir), _lookup(spark, source_dir), f"{run}/state", f"{run}/risk", f"{run}/checkpoint"
+        _feed(spark, source_dir, run), _lookup(spark, source_dir), f"{run}/state", f"{run}/risk", f"{run}/checkpoint"
     )
     return run
 
@@ -571,7 +573,7 @@ def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict days to resolution for currently-short notices, trained on the revision history."""
     ndc = directory(spark, source_dir)
     prods = normalize.normalize_ndc_products(ndc)
-    lookup = normalize.normalize_ndc_packages(ndc).select("package_ndc", "product_ndc").join(
+    lookup = normalize.normalize_ndc_packages(ndc, detail=False).select("package_ndc", "product_ndc").join(
         prods.select("product_ndc", "product_type", "marketing_category", "route"), "product_ndc", "left"
     )
     return models.resolution_time_model(revisions(spark, source_dir), lookup)
@@ -581,7 +583,7 @@ def resolution_time_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def therapeutic_area_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.therapeutic_area_exposure(notices(spark, source_dir), packages(spark, source_dir))
+    return analytics.therapeutic_area_exposure(notices(spark, source_dir), packages(spark, source_dir, detail=False))
 
 
 def reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -590,7 +592,7 @@ def reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def labeler_risk_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     ndc = directory(spark, source_dir)
-    labelers = normalize.normalize_ndc_packages(ndc).select("package_ndc", "product_ndc").join(
+    labelers = normalize.normalize_ndc_packages(ndc, detail=False).select("package_ndc", "product_ndc").join(
         normalize.normalize_ndc_products(ndc).select("product_ndc", "labeler_name"), "product_ndc", "inner"
     )
     return revision_plans.labeler_risk_trend(revisions(spark, source_dir), labelers)

@@ -20,12 +20,8 @@ ENRICHED_COLUMNS = schemas.column_names(schemas.SHORTAGES_WITH_NDC)
 
 
 def _package_side(packages: DataFrame) -> DataFrame:
-    return packages.select(
-        "package_ndc",
-        "product_ndc",
-        F.col("description").alias("package_description"),
-        F.col("marketing_start_date").alias("package_marketing_start_date"),
-    )
+    renamed = {"description": "package_description", "marketing_start_date": "package_marketing_start_date"}
+    return packages.select("package_ndc", "product_ndc", *(F.col(c).alias(name) for c, name in renamed.items() if c in packages.columns))
 
 
 def _product_side(products: DataFrame) -> DataFrame:
@@ -75,7 +71,10 @@ def matched_rows(shortages: DataFrame, packages: DataFrame) -> DataFrame:
 
 
 def enriched_rows(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
-    """The enriched columns without renumbering, ids as :func:`notice_side` keeps them."""
+    """The enriched columns without renumbering, ids as :func:`notice_side` keeps them.
+
+    Columns on packages are left out where ``packages`` has its keys only.
+    """
     joined = notice_side(shortages).join(_package_side(packages), "package_ndc", "left").join(
         _product_side(products), "product_ndc", "left"
     )
@@ -93,7 +92,7 @@ def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFr
     order = "record_no" if "record_no" in shortages.columns else "shortage_id"
     rows = shortages.select(*NOTICE_COLUMNS, F.col(order).alias("__load_order"))
     numbered = number_rows(rows, [F.col("package_ndc"), F.col("__load_order")], "shortage_id")
-    return enriched_rows(numbered, packages, products).select(*ENRICHED_COLUMNS)
+    return enriched_rows(numbered, packages, products)
 
 
 def unmatched_shortages(e: DataFrame) -> DataFrame:

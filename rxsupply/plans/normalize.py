@@ -55,47 +55,39 @@ def normalize_ndc_products(ndc: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- packages
 
 
-def package_elements(ndc: DataFrame) -> DataFrame:
+PACKAGE_DETAIL = ("description", "marketing_start_date")
+
+
+def package_elements(ndc: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     """Every packaging element of every directory record, with its parent and list position.
 
-    ``posexplode`` (not the outer form) so a NULL or empty list yields no rows. Only the keys are
-    exploded; other fields are looked up by position, so the scan leaves out those not used.
+    ``posexplode`` (not the outer form) so a NULL or empty list yields no rows. The key and the
+    named ``fields`` are exploded together and nothing else is read, so a record with very many
+    packages costs no more than as many records with one.
     """
-    keys = ndc.select(
-        F.col(ORDER),
-        F.col("product_ndc").alias("parent_product_ndc"),
-        "packaging",
-        F.posexplode("packaging.package_ndc").alias("position", "package_ndc"),
-    )
-    fields = ("description", "marketing_start_date", "marketing_end_date")
-    return keys.select(
-        ORDER,
-        "position",
-        "parent_product_ndc",
-        "package_ndc",
-        *(F.get(F.col(f"packaging.{name}"), F.col("position")).alias(name) for name in fields),
-    )
+    names = ("package_ndc", *fields)
+    elements = F.arrays_zip(*(F.col(f"packaging.{name}").alias(name) for name in names))
+    rows = ndc.select(F.col(ORDER), F.col("product_ndc").alias("parent_product_ndc"), F.posexplode(elements).alias("position", "element"))
+    return rows.select(ORDER, "position", "parent_product_ndc", *(F.col(f"element.{name}").alias(name) for name in names))
 
 
-def normalize_ndc_packages(ndc: DataFrame) -> DataFrame:
+def normalize_ndc_packages(ndc: DataFrame, detail: bool = True) -> DataFrame:
     """``raw_ndc_packaging``: one row per cleaned package key, from its first element.
 
     Packages of repeated product records are included, so a package listed under two
-    products belongs to the one whose record comes first. Each column is an aggregate of its
-    own, so a query that never looks at descriptions does not read them.
+    products belongs to the one whose record comes first. Without ``detail`` the table has its
+    two keys only, and descriptions are not read.
     """
-    elements = package_elements(ndc).select(
+    fields = PACKAGE_DETAIL if detail else ()
+    elements = package_elements(ndc, fields).select(
         clean_key("package_ndc").alias("package_ndc"),
         clean_key("parent_product_ndc").alias("product_ndc"),
-        empty_to_null("description").alias("description"),
-        empty_to_null("marketing_start_date").alias("marketing_start_date"),
+        *(empty_to_null(name).alias(name) for name in fields),
         F.col(ORDER),
         F.col("position"),
     ).where(F.col("package_ndc").isNotNull())
-    order = F.struct(ORDER, "position")
-    columns = schemas.column_names(schemas.RAW_NDC_PACKAGING)
-    first = elements.groupBy("package_ndc").agg(*(F.min_by(c, order).alias(c) for c in columns if c != "package_ndc"))
-    return first.select(*columns)
+    first = keep_first(elements, ["package_ndc"], [F.col(ORDER), F.col("position")])
+    return first.select(*(c for c in schemas.column_names(schemas.RAW_NDC_PACKAGING) if c in first.columns))
 
 
 # ---------------------------------------------------------------- shortages
@@ -203,7 +195,7 @@ def products_wide(ndc: DataFrame) -> DataFrame:
 
 def packages_wide(ndc: DataFrame) -> DataFrame:
     """Every packaging element of records that have a product key, keys kept exactly as landed."""
-    elements = package_elements(ndc.where(F.col("product_ndc").isNotNull()))
+    elements = package_elements(ndc.where(F.col("product_ndc").isNotNull()), (*PACKAGE_DETAIL, "marketing_end_date"))
     return elements.select(
         F.col(ORDER),
         F.col("position").cast("bigint").alias("position"),

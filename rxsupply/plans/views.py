@@ -6,11 +6,12 @@ smallest spelling; NDC codes always compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsupply.functions.classify import STATUS_CURRENT
 from rxsupply.operators.grouping import group_folded
+from rxsupply.sources import published
 
 VIEW_NAMES = (
     "current_package_shortages",
@@ -108,9 +109,21 @@ def current_manufacturer_risk(e: DataFrame) -> DataFrame:
     return grouped.select("company_name", "current_affected_packages", "current_affected_products")
 
 
-def register_views(e: DataFrame) -> None:
-    """Create or replace the four named temporary views over ``e``."""
-    current_package_shortages(e).createOrReplaceTempView("current_package_shortages")
-    multi_package_shortages(e).createOrReplaceTempView("multi_package_shortages")
-    manufacturer_risk_analysis(e).createOrReplaceTempView("manufacturer_risk_analysis")
-    current_manufacturer_risk(e).createOrReplaceTempView("current_manufacturer_risk")
+def view_tables(e: DataFrame) -> dict[str, DataFrame]:
+    """The four views by name."""
+    return {
+        "current_package_shortages": current_package_shortages(e),
+        "multi_package_shortages": multi_package_shortages(e),
+        "manufacturer_risk_analysis": manufacturer_risk_analysis(e),
+        "current_manufacturer_risk": current_manufacturer_risk(e),
+    }
+
+
+def register_views(spark: SparkSession, root: str, database: str = "default") -> None:
+    """Create or replace the four named views over the enriched table published under ``root``.
+
+    Their results are stored, since the table only changes when it is published again. The names
+    are the catalog's, so later sessions read them too.
+    """
+    e = published.read_published(spark, root, "shortages_with_ndc")
+    published.publish(spark, view_tables(e), root, database=database)

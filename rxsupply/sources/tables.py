@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rxsupply import schemas
+from rxsupply.sources import published
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -66,14 +68,35 @@ def append_table(df: DataFrame, path: str, batch_rows: int | None = None) -> int
     return int(seen.get["rows"])
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Build a table from a query into the new folder ``path`` and return a reader over it.
+def append_batches(df: DataFrame, path: str, ddl: str, batch: str, row: str) -> int:
+    """Append the batches of ``df`` that the Parquet table at ``path`` lacks; return the rows appended.
 
-    Rebuilding means writing a fresh folder (for example a new run folder) and pointing
-    readers at it; an existing folder is never deleted, so an existing ``path`` is an error.
+    What the table holds decides, not which files were read before: a rewritten source, new files
+    and repeated runs leave each batch in the table once. Of a batch that is there in part, because
+    it landed in pieces or a run stopped while it was written, only the missing rows are added, so
+    ``row`` must identify a row. ``ddl`` gives the table's columns; those that ``df`` lacks are NULL.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    rows = conform(df, ddl)
+    try:
+        held = df.sparkSession.read.schema(ddl).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return append_table(rows, path)
+    landed = rows.groupBy(batch).agg(F.count(F.lit(1)).alias("landed"))
+    kept = held.groupBy(batch).agg(F.count(F.lit(1)).alias("kept"))
+    lacking = landed.join(kept, batch, "left").where(F.coalesce("kept", F.lit(0)) < F.col("landed")).select(batch)
+    there = held.join(lacking, batch, "left_semi").select(row)
+    return append_table(rows.join(lacking, batch, "left_semi").join(there, row, "left_anti").select(*rows.columns), path)
+
+
+def materialize(df: DataFrame, root: str, name: str, database: str | None = None) -> DataFrame:
+    """Build the table ``name`` under ``root`` from a query, in place of the one readers saw before.
+
+    Queries that are reading the earlier table finish on it, and a run that stops part way leaves
+    it in place. With ``database`` the catalog name follows (see :mod:`rxsupply.sources.published`).
+    """
+    return published.publish(df.sparkSession, {name: df}, root, database=database)[name]
 
 
 def read_table(spark: SparkSession, source: str, query: str | None = None, args: dict | None = None) -> DataFrame:
@@ -94,11 +117,7 @@ def read_table(spark: SparkSession, source: str, query: str | None = None, args:
     return spark.sql(query, args=args or {})
 
 
-def create_tables(spark: SparkSession, root: str, tables: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Create the published tables empty and typed under ``root`` (which must not hold them yet)."""
-    out = {}
-    for name, ddl in (tables or schemas.TABLES).items():
-        path = f"{root.rstrip('/')}/{name}"
-        spark.createDataFrame([], ddl).write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.schema(ddl).parquet(path)
-    return out
+def create_tables(spark: SparkSession, root: str, tables: dict[str, str] | None = None, database: str | None = None) -> dict[str, DataFrame]:
+    """Replace the tables under ``root`` by empty, typed ones, all at once (see :func:`materialize`)."""
+    empty = {name: spark.createDataFrame([], ddl) for name, ddl in (tables or schemas.TABLES).items()}
+    return published.publish(spark, empty, root, database=database)

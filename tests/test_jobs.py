@@ -2,11 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rxsupply import jobs, schemas
 from rxsupply.plans import pipeline, quality, revisions
+from rxsupply.sources import published
 from rxsupply.sources.tables import source_path
 
 
@@ -25,6 +27,33 @@ def test_feed_restart_appends_each_batch_once(spark, data_dir, scratch):
     assert sorted(both) == sorted(again)
 
 
+FEED_JOBS = [jobs.append_revision_batches, jobs.revision_upsert, jobs.streaming_notice_enrichment, jobs.streaming_current_risk, jobs.notice_status_history]
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_feed_jobs_take_new_batches_from_a_rewritten_file(spark, data_dir, scratch, job):
+    source = os.path.join(data_dir, "sf0.001")
+    feed = jobs.revisions(spark, source)
+    middle = feed.approxQuantile("batch_id", [0.5], 0.0)[0]
+    jobs.directory(spark, source).write.parquet(source_path(scratch, "ndc_directory"))
+    landed, target = source_path(scratch, "shortage_revisions"), os.path.join(scratch, "target")
+    for rows in (feed.where(feed.batch_id <= middle), feed):
+        # One file under one name, as a load job rewrites it.
+        pq.write_table(rows.toArrow(), landed)
+        got = job(spark, scratch, target).collect()
+    assert sorted(map(str, got)) == sorted(map(str, job(spark, source).collect()))
+
+
+def test_enriched_table_is_replaced(spark, data_dir, scratch):
+    source, target = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "tables")
+    first = jobs.enrich_shortages(spark, source, target)
+    n = first.count()
+    jobs.directory(spark, source).write.parquet(source_path(scratch, "ndc_directory"))
+    jobs.notices(spark, source).limit(20).write.parquet(source_path(scratch, "shortage_notices"))
+    assert jobs.enrich_shortages(spark, scratch, target).count() <= 20 < n == first.count()
+    assert published.read_published(spark, target, "shortages_with_ndc").count() <= 20
+
+
 def test_one_broken_check_leaves_the_others(spark, data_dir):
     tables = {name: df.checkpoint() for name, df in jobs.base_tables(spark, os.path.join(data_dir, "sf0.001")).items()}
     whole = {r[0]: tuple(r) for r in quality.run_checks(spark, tables["shortages_with_ndc"], tables).collect()}

@@ -1,6 +1,7 @@
 """Domain rules on small made-up inputs: keep-first, package ownership, enrichment, views, checks."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,4 +229,18 @@ def test_queries_without_descriptions_do_not_read_them(spark, data_dir, capsys):
     for job in (jobs.kpi_packages, jobs.match_rate, jobs.top_manufacturers, jobs.route_counts, jobs.brand_share):
         job(spark, f"{data_dir}/sf0.001").explain()
         plan = capsys.readouterr().out
-        assert "packaging:array" in plan and "description" not in plan
+        assert "ReadSchema" in plan and "description" not in plan
+
+
+def test_packages_of_one_record_are_split_like_those_of_many(spark):
+    """A record with very many packages takes time in proportion to them. The codes are made up."""
+    def seconds(records: int, each: int) -> float:
+        package = "named_struct('package_ndc', concat(id, '-', x), 'description', 'BOX', 'marketing_start_date', '20200101', 'marketing_end_date', '')"
+        ndc = spark.range(records).selectExpr("id record_no", "cast(id as string) product_ndc", f"transform(sequence(1, {each}), x -> {package}) packaging").persist()
+        ndc.count()
+        start = time.perf_counter()
+        assert normalize.normalize_ndc_packages(ndc).count() == records * each
+        return time.perf_counter() - start
+
+    seconds(10, 10)
+    assert seconds(1, 40_000) < 5 * seconds(40_000, 1) + 2

@@ -121,7 +121,7 @@ def test_table_helpers_append_count_materialize_and_bind_parameters(spark, scrat
     assert spark.read.parquet(path).count() == 10
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) >= 5
 
-    rebuilt = materialize(spark.read.parquet(path).where("contact_id <= 2"), os.path.join(scratch, "small"))
+    rebuilt = materialize(spark.read.parquet(path).where("contact_id <= 2"), scratch, "small")
     assert rebuilt.count() == 4
     # A value that would break a spliced query is bound as a parameter instead.
     hostile = "x' OR '1'='1"
@@ -131,6 +131,35 @@ def test_table_helpers_append_count_materialize_and_bind_parameters(spark, scrat
     assert got.first()["n"] == 4
 
 
+def test_tables_are_replaced_while_readers_keep_theirs(spark, scratch):
+    from rxsupply.sources import published
+    from rxsupply.sources.tables import create_tables, materialize
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS replaced")
+    first = materialize(spark.range(5), scratch, "numbers", "replaced")
+    reader, later = spark.table("replaced.numbers"), spark.newSession()
+    materialize(spark.range(7).selectExpr("id", "'new' AS state"), scratch, "numbers", "replaced")
+    assert reader.count() == first.count() == 5
+    assert later.table("replaced.numbers").columns == ["id", "state"] and later.table("replaced.numbers").count() == 7
+
+    def refuse(written):
+        raise ValueError("not good enough")
+
+    with pytest.raises(ValueError, match="not good enough"):
+        published.publish(spark, {"numbers": spark.range(1)}, scratch, check=refuse, database="replaced")
+    with pytest.raises(Exception, match="division|DIVIDE"):
+        materialize(spark.range(1).selectExpr("1 / id AS broken"), scratch, "numbers", "replaced")
+    assert published.read_published(spark, scratch, "numbers").count() == spark.table("replaced.numbers").count() == 7
+
+    full = published.read_published(spark, scratch, "numbers")
+    empty = create_tables(spark, scratch, {"numbers": "id bigint, other date"}, "replaced")["numbers"]
+    assert (empty.count(), full.count()) == (0, 7)
+    assert spark.table("replaced.numbers").schema == empty.schema
+    # A catalog that has forgotten the name learns it again.
+    spark.sql("DROP VIEW replaced.numbers")
+    assert published.attach(spark, scratch, "replaced") == ["numbers"] and spark.table("replaced.numbers").count() == 0
+
+
 @pytest.mark.parametrize(
     "text",
     ['{"results": [{"a": 1}', '{"results": [{"a": 1}]', '{"results": [{"a": 1} {"a": 2}]}', '{"results": [{"a": 1},]}', '{"meta": 1}', "{}", "", '{"results": []} x', '{"results": 5}'],

@@ -8,7 +8,7 @@ from compare import normalize_rows
 from rxsupply import schemas
 from rxsupply.plans.normalize import normalize_ndc_packages, normalize_ndc_products
 from rxsupply.plans.revisions import batch_summary, current_notices
-from rxsupply.sources.tables import read_source
+from rxsupply.sources.tables import append_batches, read_source
 from rxsupply.streaming import jobs as sj
 from rxsupply.streaming.feed import feed_stream
 
@@ -32,16 +32,19 @@ def _land_in_three(spark, data_dir, landing):
     return revisions, parts
 
 
-def test_history_appends_each_batch_once_across_restarts(spark, data_dir, scratch):
+def test_history_holds_each_batch_once(spark, data_dir, scratch):
     revisions, parts = _land_in_three(spark, data_dir, scratch)
-    landing, history, ckpt = (os.path.join(scratch, p) for p in ("landing", "history", "ckpt"))
-    _land(parts[0], landing, "part-0")
-    sj.append_history(feed_stream(spark, landing, pattern="*.parquet"), history, ckpt)
-    # A restart with nothing new appends nothing.
-    sj.append_history(feed_stream(spark, landing, pattern="*.parquet"), history, ckpt)
-    _land(parts[1], landing, "part-1")
-    _land(parts[2], landing, "part-2")
-    sj.append_history(feed_stream(spark, landing, pattern="*.parquet", max_files_per_trigger=1), history, ckpt)
+    history = os.path.join(scratch, "history")
+
+    def append(df):
+        return append_batches(df, history, schemas.SHORTAGE_REVISIONS, "batch_id", "revision_id")
+
+    assert append(parts[0]) == parts[0].count() and append(parts[0]) == 0
+    # Half of a batch is there already, as after a stop while it was written.
+    half = parts[1].where("revision_id % 2 = 0")
+    half.write.mode("append").parquet(history)
+    assert append(parts[0].unionByName(parts[1])) == parts[1].count() - half.count()
+    assert append(revisions) == parts[2].count() and append(revisions.limit(0)) == 0
     stored = spark.read.schema(schemas.SHORTAGE_REVISIONS).parquet(history)
     assert normalize_rows(stored.collect()) == normalize_rows(revisions.collect())
     assert normalize_rows(batch_summary(stored).collect()) == normalize_rows(batch_summary(revisions).collect())
