@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsupply import schemas
-from rxsupply.plans import analytics, dashboard, enrich, models, normalize, notebook, pipeline, quality, views
+from rxsupply.plans import analytics, dashboard, enrich, episodes, models, monitoring, normalize, notebook, pipeline, quality, views
+from rxsupply.plans import packages as package_plans
 from rxsupply.plans import revisions as revision_plans
 from rxsupply.session import work_folder
 from rxsupply.sources.tables import append_batches, materialize, read_complete_source, read_source
@@ -545,6 +546,13 @@ def full_refresh(spark: SparkSession, source_dir: str, target_root: str | None =
     return _refresh(spark, source_dir, root)
 
 
+def monitoring_report(spark: SparkSession, source_dir: str, target_root: str | None = None, as_of=None) -> DataFrame:
+    """Refresh the published tables and views, then report on them and save all analyses."""
+    root = target_root or _run_folder(spark, "published")
+    _refresh(spark, source_dir, root)
+    return monitoring.monitoring_report(spark, root, as_of)
+
+
 def dataset_health(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
     """Refresh, then report presence and row count of every published table and view."""
     root = target_root or _run_folder(spark, "published")
@@ -608,3 +616,19 @@ def discontinuation_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolution_time_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     return revision_plans.resolution_time_by_area(revisions(spark, source_dir))
+
+
+def drug_shortage_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return episodes.drug_shortage_episodes(revisions(spark, source_dir))
+
+
+def shortage_survival_curve(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    return episodes.shortage_survival_curve(revisions(spark, source_dir), packages(spark, source_dir, detail=False), products(spark, source_dir), as_of)
+
+
+def package_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return package_plans.package_contents(packages(spark, source_dir))
+
+
+def package_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    return package_plans.package_code_repair(normalize.shortage_rows(notices(spark, source_dir)), packages(spark, source_dir, detail=False))

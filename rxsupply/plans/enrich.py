@@ -82,17 +82,24 @@ def enriched_rows(shortages: DataFrame, packages: DataFrame, products: DataFrame
     return joined.select(*cols, *(["record_no"] if "record_no" in joined.columns else []))
 
 
-def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
-    """``shortages_with_ndc``: enriched rows renumbered 1..N by package, ties by load order.
+def numbered_notices(shortages: DataFrame) -> DataFrame:
+    """The notices with the enriched table's ``shortage_id``: 1..N by package, ties by load order.
 
     Load ids follow record order, so cleaned rows that still carry ``record_no`` can be
-    renumbered directly, without first computing their load ids. Numbers depend on the notices
-    alone and are given before the joins, so no directory text is sorted or checkpointed.
+    renumbered directly, without first computing their load ids.
     """
     order = "record_no" if "record_no" in shortages.columns else "shortage_id"
     rows = shortages.select(*NOTICE_COLUMNS, F.col(order).alias("__load_order"))
-    numbered = number_rows(rows, [F.col("package_ndc"), F.col("__load_order")], "shortage_id")
-    return enriched_rows(numbered, packages, products)
+    return number_rows(rows, [F.col("package_ndc"), F.col("__load_order")], "shortage_id")
+
+
+def enrich_shortages(shortages: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
+    """``shortages_with_ndc``: enriched rows renumbered by :func:`numbered_notices`.
+
+    Numbers depend on the notices alone and are given before the joins, so no directory text is
+    sorted or checkpointed.
+    """
+    return enriched_rows(numbered_notices(shortages), packages, products)
 
 
 def unmatched_shortages(e: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def merge_versions(state: DataFrame, updates: DataFrame) -> DataFrame:
     return current_notices(state.select(*FEED_COLUMNS).unionByName(updates.select(*FEED_COLUMNS)))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` with NULL equal to NULL; the right side's key columns are dropped."""
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
@@ -95,7 +95,7 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     thresholds = per_date.select(*NOTICE_KEY, "update_date_dt", F.min("first_landed").over(newer).alias("newer_landed_at"))
-    joined = _null_safe_join(rows, thresholds.where(F.col("newer_landed_at").isNotNull()), NOTICE_KEY + ["update_date_dt"])
+    joined = null_safe_join(rows, thresholds.where(F.col("newer_landed_at").isNotNull()), NOTICE_KEY + ["update_date_dt"])
     return joined.where(F.col("newer_landed_at") < F.col("landed_at")).select(
         "revision_id", "package_ndc", "initial_posting_date", "landed_at", "update_date_dt", "newer_landed_at"
     )
@@ -106,6 +106,12 @@ def status_periods(revisions: DataFrame) -> DataFrame:
 
     Versions are ordered by (update date, landing time, offset); a new period starts where
     the status changes. ``valid_to`` is the next period's start (NULL for the last).
+    """
+    return linked_periods(revisions).select(*PERIOD_COLUMNS)
+
+
+def linked_periods(revisions: DataFrame) -> DataFrame:
+    """The status periods with ``next_status``, the status of the notice's following period.
 
     No window is partitioned by notice, so a notice with a huge number of versions is still
     spread over many tasks: all dated versions get dense global numbers in (notice, order)
@@ -147,14 +153,15 @@ def status_periods(revisions: DataFrame) -> DataFrame:
         F.col("package_ndc").alias("__n_package_ndc"),
         F.col("initial_posting_date").alias("__n_initial_posting_date"),
         F.col("valid_from").alias("__n_valid_from"),
+        F.col("status").alias("__n_status"),
         F.col("__g").alias("__n_g"),
     )
-    per_notice = _null_safe_join(
+    per_notice = null_safe_join(
         starts.groupBy(*NOTICE_KEY).agg(F.min("__s").alias("__s0")),
         versions.groupBy(*NOTICE_KEY).agg(F.max("__g").alias("__g_last")),
         NOTICE_KEY,
     )
-    linked = _null_safe_join(starts.join(following, "__s", "left"), per_notice, NOTICE_KEY)
+    linked = null_safe_join(starts.join(following, "__s", "left"), per_notice, NOTICE_KEY)
     has_next = F.col("__n_package_ndc").isNotNull() & same_notice("__n_")
     end = F.when(has_next, F.col("__n_g")).otherwise(F.col("__g_last") + 1)
     return linked.select(
@@ -164,6 +171,7 @@ def status_periods(revisions: DataFrame) -> DataFrame:
         "valid_from",
         F.when(has_next, F.col("__n_valid_from")).alias("valid_to"),
         (end - F.col("__g")).cast("bigint").alias("versions"),
+        F.when(has_next, F.col("__n_status")).alias("next_status"),
     )
 
 
@@ -182,7 +190,7 @@ def daily_landing_counts(revisions: DataFrame) -> DataFrame:
     back; a hot group on the join is split by adaptive execution.
     """
     first = revisions.groupBy(*NOTICE_FIELDS).agg(F.min("landed_at").alias("first_landed"))
-    rows = _null_safe_join(revisions.select(*NOTICE_FIELDS, "batch_id", "landed_at"), first, NOTICE_FIELDS)
+    rows = null_safe_join(revisions.select(*NOTICE_FIELDS, "batch_id", "landed_at"), first, NOTICE_FIELDS)
     stacked = rows.select(
         landing_day("landed_at").alias("landing_date"),
         "batch_id",
@@ -303,7 +311,7 @@ def current_to_resolved(revisions: DataFrame) -> DataFrame:
     resolved = periods.where(F.col("status") == F.lit("Resolved")).select(
         *NOTICE_KEY, F.col("period_no").alias("resolved_period"), F.col("valid_from").alias("resolved_on")
     )
-    pairs = _null_safe_join(current, resolved, NOTICE_KEY).where(F.col("resolved_period") > F.col("c.period_no"))
+    pairs = null_safe_join(current, resolved, NOTICE_KEY).where(F.col("resolved_period") > F.col("c.period_no"))
     first = pairs.groupBy(*NOTICE_KEY).agg(
         F.min(F.struct("resolved_period", "resolved_on")).alias("r"), F.first("c").alias("c")
     )
@@ -328,12 +336,12 @@ def resolution_time_by_area(revisions: DataFrame) -> DataFrame:
     newest = current_notices(revisions).select(
         *NOTICE_KEY, F.try_element_at("therapeutic_category", F.lit(1)).alias("therapeutic_area")
     )
-    rows = _null_safe_join(examples, newest, NOTICE_KEY).select(
+    rows = null_safe_join(examples, newest, NOTICE_KEY).select(
         "therapeutic_area", fold("therapeutic_area").alias("__area"), "days_to_resolve"
     )
     names = rows.groupBy("__area").agg(F.min("therapeutic_area").alias("therapeutic_area"))
     stats = describe_histogram(histogram(rows, "days_to_resolve", ["__area"]), by=["__area"], quantiles=(0.5,))
-    return _null_safe_join(stats, names, ["__area"]).select(
+    return null_safe_join(stats, names, ["__area"]).select(
         "therapeutic_area",
         F.col("count").alias("resolved_notices"),
         F.col("p50").alias("median_days"),
