@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsupply import schemas
-from rxsupply.plans import analytics, dashboard, enrich, episodes, models, monitoring, normalize, notebook, pipeline, quality, views
+from rxsupply.plans import analytics, dashboard, enrich, episodes, ingredients, models, monitoring, normalize, notebook, pipeline, quality, views
 from rxsupply.plans import packages as package_plans
 from rxsupply.plans import revisions as revision_plans
 from rxsupply.session import work_folder
@@ -632,3 +632,15 @@ def package_contents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def package_code_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     return package_plans.package_code_repair(normalize.shortage_rows(notices(spark, source_dir)), packages(spark, source_dir, detail=False))
+
+
+def daily_notice_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revision_plans.daily_notice_changes(revisions(spark, source_dir))
+
+
+def ingredient_supply_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingredients.ingredient_supply_risk(directory(spark, source_dir), matched(spark, source_dir))
+
+
+def shortage_alternatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingredients.shortage_alternatives(directory(spark, source_dir), matched(spark, source_dir))

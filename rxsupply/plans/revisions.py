@@ -234,6 +234,27 @@ def newest_by_day(revisions: DataFrame, kept: Column) -> DataFrame:
     return per_day.select(*NOTICE_KEY, "landing_date", F.max_by("day_kept", "day_v").over(upto).alias("state"))
 
 
+def daily_notice_changes(revisions: DataFrame) -> DataFrame:
+    """Per landing day, notices that are new or whose newest version differs from the day before.
+
+    ``change`` tells new notices, changed statuses and other changed details apart. What comes and
+    goes within a day doesn't show, nor does a version that lands again.
+    """
+    details = [F.col(c) for c in NOTICE_FIELDS if c not in (*NOTICE_KEY, "status")]
+    states = newest_by_day(revisions, F.struct(fold_status("status").alias("status"), *details))
+    before = F.lag("state").over(Window.partitionBy(*NOTICE_KEY).orderBy("landing_date"))
+    changed = states.withColumn("before", before).where(~F.col("state").eqNullSafe(F.col("before")))
+    same_status = F.col("before.status").eqNullSafe(F.col("state.status"))
+    return changed.select(
+        "landing_date",
+        *NOTICE_KEY,
+        F.when(F.col("before").isNull(), "new").when(~same_status, "status").otherwise("details").alias("change"),
+        F.col("before.status").alias("previous_status"),
+        "state.status",
+        "state.company_name",
+    )
+
+
 def company_risk_history(revisions: DataFrame) -> DataFrame:
     """Per company and landing day, distinct packages whose notice is in current shortage by then.
 
