@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxsupply.llm.key_filter import bit_table, may_be_in
 from rxsupply.llm.key_groups import meeting_groups, side_by_side, whole_groups
 from rxsupply.llm.words import U64, mix, shingles, text_blocks, word_hashes
 from rxsupply.operators.components import connected_components
@@ -237,9 +238,13 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
 
     def text_of(members: DataFrame) -> DataFrame:
-        """``members`` with the text of the document that owns each set."""
+        """``members`` (stored) with the text of the document that owns each set.
+
+        Texts that no member wants are dropped before the join moves them.
+        """
+        wanted = may_be_in(bit_table(F.col("text_key"), members))
         same = (F.col("t.text_key") == F.col("w.text_key")) & F.col("t.id").eqNullSafe(F.col("w.id"))
-        return texts.alias("t").join(members.alias("w"), same).select("w.*", "t.text").dropDuplicates(["set_key"])
+        return texts.where(wanted("text_key")).alias("t").join(members.alias("w"), same).select("w.*", "t.text").dropDuplicates(["set_key"])
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets overlap enough."""
