@@ -126,7 +126,10 @@ def read_zipped_json(spark: SparkSession, path: str, record_ddl: str, pattern: s
 
 
 def read_json_envelope(spark: SparkSession, path: str, record_ddl: str, pattern: str = "*.json") -> DataFrame:
-    """One typed row per element of ``results`` in multi-line UTF-8 JSON documents."""
+    """One typed row per element of ``results`` in multi-line UTF-8 JSON documents.
+
+    A document without ``results`` fails the job; an empty list gives no rows.
+    """
     record_type = StructType.fromDDL(record_ddl)
     envelope = StructType().add("results", ArrayType(record_type))
     docs = (
@@ -138,7 +141,8 @@ def read_json_envelope(spark: SparkSession, path: str, record_ddl: str, pattern:
         .json(path)
         .select(F.col("_metadata.file_name").alias("source_file"), "results")
     )
-    rows = docs.select("source_file", F.posexplode("results").alias("position", "r"))
+    missing = F.raise_error(F.concat(F.lit("no results in "), "source_file"))
+    rows = docs.select("source_file", F.posexplode(F.coalesce("results", missing)).alias("position", "r"))
     return rows.select(
         "source_file",
         F.col("position").cast("bigint").alias("position"),

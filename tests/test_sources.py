@@ -72,6 +72,15 @@ def test_json_envelope_reads_each_result_with_file_and_position(spark, scratch):
     ]
 
 
+def test_json_document_without_results_fails_the_job(spark, scratch):
+    _write_json(scratch, "a.json", [])
+    assert read_json_envelope(spark, scratch, NOTICE_DDL).count() == 0
+    with open(os.path.join(scratch, "b.json"), "w") as fh:
+        fh.write('{"meta": {"n": 0}}')
+    with pytest.raises((PySparkException, Py4JJavaError), match="no results in b.json"):
+        read_json_envelope(spark, scratch, NOTICE_DDL).collect()
+
+
 def _write_zip(folder, name, records, meta_first=True):
     os.makedirs(folder, exist_ok=True)
     doc = {"meta": {"n": len(records)}, "results": records} if meta_first else {"results": records, "meta": {}}
