@@ -1,16 +1,23 @@
 """Score documents by how much more a target domain's language model expects them.
 
-Two models over the same words and word pairs and with the same smoothing are counted from the
-corpus, one from the documents of a target domain and one from all. A document's score is the
-mean over its words and pairs of the loss under the target model minus the loss under the
-background model: the lower, the closer to the target. Background counts are scaled to the
-target's size, so that smoothing weighs alike in both.
+Two models that predict each word from the one before it are counted from the corpus, one from
+the documents of a target domain and one from all. A document's score is the mean loss of its
+words under the target model minus that under the background model: the lower, the closer to the
+target. Both models share one vocabulary and one smoothing, and background counts are scaled to
+the target's size, so that smoothing weighs alike in both.
+
+With c for a model's counts, N for its words and V for the size of the vocabulary, a word b after
+a word a has the loss ``-log((c(a b) + CONTEXT * p(b)) / (c(a) + CONTEXT))``, where
+``p(b) = (c(b) + PRIOR) / (N + PRIOR * V)``. One mark stands before and behind each text, so every
+word comes once as a and once as b, and a text's loss is a sum over its words and pairs in which
+those that a model hasn't seen add nothing.
 
 Words are lower-case runs of letters and digits; punctuation marks, and characters of scripts
 that put no space between words, stand alone. Every word and pair has its own count in a Spark
-table, however many there are. Documents are halved by a hash of their id, and each half is
-scored with the counts of the other one, so that no document meets itself in a model. What
-occurs in one half only is unseen to the other and needs no row.
+table, however many there are, under a 64-bit key whose upper half is the word (for a pair, its
+second word). Documents are halved by a hash, and each half is scored with the counts of the other
+one, so that no document meets itself in a model. What occurs in one half only is unseen to the
+other and needs no row.
 
 The ``COMMON`` most frequent words and pairs are sent to all tasks. Any other one makes up less
 than 1/``COMMON`` of the corpus, so joining the rest to the documents has no hot keys.
@@ -18,110 +25,183 @@ than 1/``COMMON`` of the corpus, so joining the rest to the documents has no hot
 
 from __future__ import annotations
 
-import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from math import log
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rxsupply.llm.key_filter import bit_table, holds
+from rxsupply.llm.words import U64, mix, prefix_sums, range_hash, text_blocks
 from rxsupply.session import work_folder
 
-COMMON = 20_000
-#: The count that every word and pair has beforehand.
+COMMON = 200_000
+#: The count that every word has beforehand.
 PRIOR = 0.1
-#: Characters of text that a task counts at once.
-BLOCK = 1 << 21
-_ALONE = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff"
-_WORD = re.compile(rf"[{_ALONE}]|[^\W{_ALONE}]+|[^\w\s]")
+#: How many words after a context weigh as much as the words' own frequencies.
+CONTEXT = 10.0
+#: Words and pairs that a task counts at once.
+BLOCK = 1 << 22
+#: Characters that are words of their own: Latin-1 signs, general punctuation, and scripts without spaces.
+ALONE = ((0xA0, 0xBF), (0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2000, 0x206F), (0x2E80, 0xA4CF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+_EDGE = U64(0x9E3779B97F4A7C15)
+_UPPER, _LOWER = U64(0xFFFFFFFF00000000), U64(0xFFFFFFFF)
+_GAP, _RUN, _SINGLE = 0, 1, 2
+_KINDS = np.array([_RUN if b >= 128 or chr(b).isalnum() or b == ord("_") else _SINGLE if 32 < b < 127 else _GAP for b in range(256)], np.uint8)
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Byte starts and ends of the words of UTF-8 texts that lie one behind the other."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    kinds = _KINDS[data[at]]
+    wide = np.flatnonzero(data[at] >= 0x80)
+    if len(wide):
+        first, *rest = (np.where(at[wide] + i < len(data), data[np.minimum(at[wide] + i, len(data) - 1)], 0).astype(np.int64) for i in range(4))
+        a, b, c = (byte & 63 for byte in rest)
+        code = np.where(first < 0xE0, (first & 31) << 6 | a, np.where(first < 0xF0, (first & 15) << 12 | a << 6 | b, (first & 7) << 18 | a << 12 | b << 6 | c))
+        kinds[wide[np.any([(code >= low) & (code <= high) for low, high in ALONE], axis=0)]] = _SINGLE
+    new_text = np.zeros(len(at) + 1, bool)
+    new_text[np.searchsorted(at, offsets)] = True
+    follows = np.zeros(len(at) + 1, bool)
+    follows[1:-1] = (kinds[1:] == _RUN) & (kinds[:-1] == _RUN) & ~new_text[1:-1]
+    word = kinds != _GAP
+    return at[word & ~follows[:-1]], np.append(at, len(data))[1:][word & ~follows[1:]]
+
+
+def text_keys(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For blocks of texts: each word's row, its key and that of the pair which it ends.
+
+    The mark behind a text counts as its last word. Texts without words have none.
+    """
+    for first, _, data, offsets in text_blocks(pc.utf8_lower(column.cast(pa.large_string()))):
+        starts, ends = word_spans(data, offsets)
+        if not len(starts):
+            continue
+        rows = np.searchsorted(offsets, starts, side="right") - 1
+        last = np.flatnonzero(np.append(rows[1:] != rows[:-1], True)) + 1
+        words = np.insert(range_hash(prefix_sums(data), starts, ends), last, _EDGE)
+        before = np.concatenate(([_EDGE], words[:-1]))
+        pairs = (words & _UPPER) | (mix(before * _EDGE + words) & _LOWER) | U64(1)
+        yield first + np.insert(rows, last, rows[last - 1]), (words & _UPPER).view(np.int64), pairs.view(np.int64)
 
 
-def grams(text: str) -> list[str]:
-    """The words of a text and its pairs of neighbouring words."""
-    words = _WORD.findall(text.lower())
-    return words + [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+def document_key(id_col: str, text_col: str) -> Column:
+    """A document's key; its lowest bit tells the half."""
+    return F.xxhash64(F.col(id_col).cast("bigint"), F.col(text_col))
 
 
-def _half(id_col: str) -> Column:
-    return F.coalesce(F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(2)), F.lit(0)).cast("int")
+def _spread(key: Column | np.ndarray) -> Column | np.ndarray:
+    """Keys with both halves in the lower bits."""
+    return key.bitwiseXOR(F.shiftright(key, 32)) if isinstance(key, Column) else key ^ (key >> 32)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word and pair occurs in a block of texts, by half and by whether a document is of the target."""
-    def rows(counts: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
-        for kind, own in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(own), pa.int32()), pa.array(list(own), pa.string()), pa.array(list(own.values()), pa.int64())], names=["kind", "gram", "n"])
+    held: dict[int, list[np.ndarray]] = {}
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for kind, parts in held.items():
+            keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)], names=["kind", "gram", "n"])
+        held.clear()
 
-    counts, held = {}, 0
+    size = 0
     for batch in batches:
-        for kind, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            text = text.as_py() or ""
-            counts.setdefault(kind, Counter()).update(grams(text))
-            held += len(text)
-            if held >= BLOCK:
-                yield from rows(counts)
-                counts, held = {}, 0
-    yield from rows(counts)
+        kinds = batch.column(0).to_numpy()
+        for at, words, pairs in text_keys(batch.column(1)):
+            for kind in np.unique(kinds[at]):
+                own = kinds[at] == kind
+                held.setdefault(int(kind), []).extend((words[own], pairs[own]))
+            size += 2 * len(at)
+            if size >= BLOCK:
+                yield from rows()
+                size = 0
+    yield from rows()
 
 
 def domain_scores(documents: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document ``id, n_bytes, target_loss, background_loss, score``.
 
     ``target`` holds the ids of the target's documents in ``id_col``. Losses and scores are
-    null for texts without words. With no target document every score is 0.
+    null for texts without words. With no target document every score is 0. Repeated rows are
+    counted as often as they occur and get equal scores. An empty table gives an empty result.
     """
     spark = documents.sparkSession
     chosen = target.select(F.col(id_col).cast("bigint").alias("_target")).distinct()
-    rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    rows = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).withColumn("key", document_key("id", "text"))
     marked = rows.join(chosen, F.col("id") == F.col("_target"), "left")
-    kinds = marked.select((_half("id") * 2 + F.col("_target").isNotNull().cast("int")).alias("kind"), "text")
-    counted = kinds.mapInArrow(_count, "kind int, gram string, n bigint").groupBy("gram").agg(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(4)))
-    seen, path = Observation(), f"{work_folder(spark, f'domain-{uuid.uuid4().hex}')}/counts"
-    counted = counted.observe(seen, F.count(F.lit(1)).alias("different"), *(F.coalesce(F.sum(f"n{k}"), F.lit(0)).alias(f"n{k}") for k in range(4)))
-    counted.where("n0 + n1 > 0 and n2 + n3 > 0").write.parquet(path)
-    total, table = seen.get, spark.read.parquet(path)
-
-    gains = []
+    kinds = marked.select((F.col("key").bitwiseAND(1) * 2 + F.col("_target").isNotNull().cast("int")).cast("int").alias("kind"), "text")
+    counted = kinds.mapInArrow(_count, "kind int, gram bigint, n bigint").groupBy("gram").agg(*(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(4)))
+    is_word = F.col("gram").bitwiseAND(0xFFFFFFFF) == 0
+    seen, path = Observation(), work_folder(spark, f"domain-{uuid.uuid4().hex}")
+    counted = counted.observe(seen, F.count_if(is_word).alias("words"), *(F.coalesce(F.sum(F.when(is_word, F.col(f"n{k}"))), F.lit(0)).alias(f"n{k}") for k in range(4)))
+    counted.where("n0 + n1 > 0 and n2 + n3 > 0").write.parquet(f"{path}/counts")
+    total, table = seen.get, spark.read.parquet(f"{path}/counts")
+    table.orderBy(F.desc(F.col("n0") + F.col("n1") + F.col("n2") + F.col("n3")), F.desc(is_word), "gram").limit(COMMON).write.parquet(f"{path}/common")
+    common = spark.read.parquet(f"{path}/common")
+
+    # What a half is scored with: the other half's target, and all of that half scaled to the target's size.
+    models, base = {}, {}
     for half in (0, 1):
         aim, rest = f"n{3 - 2 * half}", f"n{2 - 2 * half}"
         scale = total[aim] / max(1, total[aim] + total[rest])
-        gains += [F.log1p(F.col(aim) / PRIOR).alias(f"aim{half}"), F.log1p((F.col(aim) + F.col(rest)) * F.lit(scale / PRIOR)).alias(f"all{half}")]
-    # The loss of what a model has not seen; a seen word or pair gains on it.
-    unseen = [log(max(1, total["different"]) + total[f"n{3 - 2 * half}"] / PRIOR) for half in (0, 1)]
-    gained = table.select("gram", (F.col("n0") + F.col("n1") + F.col("n2") + F.col("n3")).alias("n"), *gains)
-    common = {r.gram: ((r.aim0, r.all0), (r.aim1, r.all1)) for r in gained.orderBy(F.desc("n"), "gram").limit(COMMON).collect()}
+        models |= {f"aim{half}": lambda of, aim=aim: F.col(f"{of}{aim}"), f"all{half}": lambda of, aim=aim, rest=rest, scale=scale: (F.col(f"{of}{aim}") + F.col(f"{of}{rest}")) * F.lit(scale)}
+        base[half] = total[aim] + PRIOR * max(1, total["words"])
+
+    def word_gains(grams: DataFrame) -> DataFrame:
+        """What a seen word takes off the loss as a word, less what it adds as the context of the next one."""
+        return grams.where(is_word).select("gram", *((F.log1p(count("") / PRIOR) - F.log1p(count("") / CONTEXT)).alias(name) for name, count in models.items()))
+
+    def pair_gains(grams: DataFrame, words: DataFrame) -> DataFrame:
+        """What a seen pair takes off the loss, for pairs that end in one of ``words``."""
+        ends = words.where(is_word).select(F.shiftright("gram", 32).alias("word"), *(F.col(f"n{k}").alias(f"word_n{k}") for k in range(4)))
+        joined = grams.where(~is_word).withColumn("word", F.shiftright("gram", 32)).join(ends, "word")
+        return joined.select("gram", *(F.log1p(count("") * base[int(name[-1])] / (CONTEXT * (count("word_") + PRIOR))).alias(name) for name, count in models.items()))
+
+    # A pair is never more frequent than its words, so the common pairs' words are common too.
+    known = word_gains(common).unionByName(pair_gains(common, F.broadcast(common))).orderBy("gram").toArrow()
+    known_keys = known.column("gram").to_numpy()
+    known_gains = {name: known.column(name).to_numpy() for name in models}
+    wanted = bit_table(_spread(F.col("gram")), table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document with what its common words gain, and one for each other word or pair."""
-        names = ["key", "half", "gram", "n", "size", "aim", "all"]
-        types = [pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        """A row per document with what its common words and pairs gain, and one for each other word or pair that may have a count."""
+        own_type = pa.struct([("size", pa.int64()), ("aim", pa.float64()), ("all", pa.float64())])
         for batch in batches:
-            out, held = [], 0
-            for key, half, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                text = text.as_py() or ""
-                own, aim, whole = Counter(grams(text)), 0.0, 0.0
-                for gram, n in own.items():
-                    if (gain := common.get(gram)) is None:
-                        out.append((key, half, gram, n, 0, 0.0, 0.0))
-                    else:
-                        aim, whole = aim + n * gain[half][0], whole + n * gain[half][1]
-                out.append((key, half, f" {key}", 0, own.total(), aim, whole))
-                held += len(text)
-                if held >= BLOCK:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
-                    out, held = [], 0
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
-
-    keyed = rows.select(F.xxhash64("id", "text").alias("key"), _half("id").alias("half"), "text")
-    parts = keyed.mapInArrow(score, "key bigint, half int, gram string, n bigint, size bigint, aim double, all double")
-    joined = parts.join(gained.drop("n"), "gram", "left")
-    gain = {k: F.sum(F.col(k) + F.col("n") * F.coalesce(F.when(F.col("half") == 0, F.col(f"{k}0")).otherwise(F.col(f"{k}1")), F.lit(0.0))) for k in ("aim", "all")}
-    means = joined.groupBy("key", "half").agg(F.sum("size").alias("size"), gain["aim"].alias("aim_gain"), gain["all"].alias("all_gain")).where("size > 0")
-    base = F.when(F.col("half") == 0, F.lit(unseen[0])).otherwise(F.lit(unseen[1]))
-    means = means.select("key", (base - F.col("aim_gain") / F.col("size")).alias("target_loss"), (base - F.col("all_gain") / F.col("size")).alias("background_loss"))
-    sizes = rows.select("id", F.xxhash64("id", "text").alias("key"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
+            documents = batch.column(0).to_numpy()
+            for at, words, pairs in text_keys(batch.column(1)):
+                first, n = at[0], at[-1] - at[0] + 1
+                sizes, gains = np.bincount(at - first, minlength=n), {"aim": np.zeros(n), "all": np.zeros(n)}
+                keys, others = [], []
+                for grams in (words, pairs):
+                    place = np.minimum(np.searchsorted(known_keys, grams), max(0, len(known_keys) - 1))
+                    hit = known_keys[place] == grams if len(known_keys) else np.zeros(len(grams), bool)
+                    half, row, place = documents[at[hit]] & 1, at[hit] - first, place[hit]
+                    for name, sums in gains.items():
+                        sums += np.bincount(row, np.where(half == 0, known_gains[f"{name}0"][place], known_gains[f"{name}1"][place]), n)
+                    rare = np.flatnonzero(~hit)
+                    rare = rare[holds(wanted, _spread(grams[rare]))]
+                    keys.append(documents[at[rare]])
+                    others.append(grams[rare])
+                full = np.flatnonzero(sizes)
+                own = pa.StructArray.from_arrays([pa.array(sizes[full]), *(pa.array(sums[full]) for sums in gains.values())], fields=list(own_type))
+                ids = pa.array(documents[first + full])
+                yield pa.RecordBatch.from_arrays([ids, ids, own], names=["key", "gram", "own"])
+                keys, others = np.concatenate(keys), np.concatenate(others)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(others), pa.nulls(len(keys), own_type)], names=["key", "gram", "own"])
+
+    parts = rows.select("key", "text").mapInArrow(score, "key bigint, gram bigint, own struct<size: bigint, aim: double, all: double>")
+    frequent = F.broadcast(common)
+    rare_ends = table.join(F.broadcast(common.where(is_word).select(F.shiftright("gram", 32).alias("word"))), F.shiftright("gram", 32) == F.col("word"), "left_anti")
+    gained = word_gains(table).unionByName(pair_gains(table, frequent)).unionByName(pair_gains(rare_ends, rare_ends))
+    joined = parts.join(gained, "gram", "left")
+    gain = {k: F.sum(F.when(F.col("own").isNotNull(), F.col(f"own.{k}")).otherwise(F.coalesce(F.when(F.col("key").bitwiseAND(1) == 0, F.col(f"{k}0")).otherwise(F.col(f"{k}1")), F.lit(0.0)))) for k in ("aim", "all")}
+    sums = joined.groupBy("key").agg(F.sum("own.size").alias("size"), gain["aim"].alias("aim_gain"), gain["all"].alias("all_gain"))
+    unseen = F.when(F.col("key").bitwiseAND(1) == 0, F.lit(log(base[0] / PRIOR))).otherwise(F.lit(log(base[1] / PRIOR)))
+    means = sums.select("key", (unseen - F.col("aim_gain") / F.col("size")).alias("target_loss"), (unseen - F.col("all_gain") / F.col("size")).alias("background_loss"))
+    sizes = rows.select("id", "key", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
     return sizes.join(means, "key", "left").select("id", "n_bytes", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("score"))

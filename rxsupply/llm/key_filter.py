@@ -26,12 +26,17 @@ def bit_table(keys: Column, rows: DataFrame) -> np.ndarray:
     return table
 
 
+def holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each hash: false where it surely isn't among the table's keys."""
+    place = keys & (BITS - 1)
+    return (table[place >> 6] >> (place & 63)) & 1 == 1
+
+
 def may_be_in(table: np.ndarray) -> object:
     """A function of a hash column: false where the hash surely isn't among the table's keys."""
 
     @F.pandas_udf("boolean")
     def test(keys: pd.Series) -> pd.Series:
-        place = keys.to_numpy(np.int64) & (BITS - 1)
-        return pd.Series((table[place >> 6] >> (place & 63)) & 1 == 1)
+        return pd.Series(holds(table, keys.to_numpy(np.int64)))
 
     return test
