@@ -43,7 +43,7 @@ COMMON = 200_000
 #: The count that every word has beforehand.
 PRIOR = 0.1
 #: How many words after a context weigh as much as the words' own frequencies.
-CONTEXT = 10.0
+CONTEXT = 300.0
 #: Words and pairs that a task counts at once.
 BLOCK = 1 << 22
 #: Characters that are words of their own: Latin-1 signs, general punctuation, and scripts without spaces.
