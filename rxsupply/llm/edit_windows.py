@@ -13,8 +13,9 @@ still match are walked to their end. An item is also entered from some of its la
 which makes an edit at its start harmless. What shares a key counts only if the document
 holds a stretch within ``MAX_EDITS`` of the item's length by exact edit distance.
 
-White space counts as one space and A-Z as lower case. Items shorter than ``SHORTEST`` bytes
-are too common to tell and match nothing.
+White space counts as one space and A-Z as lower case. An item shorter than ``SHORTEST`` bytes
+leaves no room for a walk; it is found where it stands unedited, as whole words. Items under
+``PHRASE`` bytes, a word or two, occur in any text and match nothing.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxsupply.llm.words import LOWER, SPACE, U64, mix, text_blocks
+from rxsupply.llm.words import LOWER, SPACE, U64, mix, prefix_sums, range_hash, text_blocks
 
 SHORTEST = 32
+PHRASE = 12
 MAX_EDITS = 0.1
 REPETITIONS = 5
 #: Walks stop at these steps for a look-up; so many steps are sampled up to each.
@@ -36,6 +38,7 @@ GATES = ((16, 4), (44, 4))
 TAIL_SAMPLES = 3
 GRAM = 4
 BIT = np.uint8(7)
+LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 SIZES = (32, 48, 64, 96, 128, 192, 256, 384, 512)
 WORDS_APART = 3
 #: Benchmark bytes held by a task at once; a larger benchmark takes more passes.
@@ -97,12 +100,15 @@ class ItemIndex:
         rng = np.random.default_rng(seed)
         texts = pa.array([text for _, text in items], pa.large_string())
         self.items: list[tuple[int, bytes]] = []
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(dict)
         entries: list[tuple[int, int, int]] = []
         for first, end, data, offsets in text_blocks(texts):
             low, at = normalize(data, offsets)
             for i in range(end - first):
                 own = low[at[i] : at[i + 1]].tobytes().strip(b" ")
                 if len(own) < SHORTEST:
+                    if len(own) >= PHRASE:
+                        self.short[len(own)].setdefault(own, []).append(items[first + i][0])
                     continue
                 number = len(self.items)
                 self.items.append((items[first + i][0], own))
@@ -124,6 +130,10 @@ class ItemIndex:
             for begin, (end, count) in zip((0, *(g[0] for g in GATES)), GATES, strict=False):
                 at["gates"] += (begin + rng.choice(end - begin, count, replace=False)).tolist()
             self.samples.append(at)
+        self.short_hashes = {}
+        for size, texts_of_size in self.short.items():
+            ends = np.arange(1, len(texts_of_size) + 1) * size
+            self.short_hashes[size] = np.sort(range_hash(prefix_sums(np.frombuffer(b"".join(texts_of_size), np.uint8)), ends - size, ends))
         joined = b"".join(own + bytes(self.pad) for _, own in self.items)
         base = np.cumsum([0, *(len(own) + self.pad for _, own in self.items)])
         data = np.frombuffer(joined, np.uint8)
@@ -169,6 +179,24 @@ class ItemIndex:
         grams = self.grams[number]
         return np.isin(grams, _grams(text)).sum() >= len(grams) - GRAM * limit and nearest(own, text.tobytes(), limit) <= limit
 
+    def _find_short(self, low: np.ndarray, at: np.ndarray, found: list[set[int]]) -> None:
+        """Add the short items that stand in the texts with no letter or digit next to them."""
+        if not self.short:
+            return
+        sums, bound = prefix_sums(low), np.ones(len(low) + 1, bool)
+        bound[1:-1] = ~(LETTER[low[1:]] & LETTER[low[:-1]])
+        bound[at] = True
+        begins = np.flatnonzero(bound[: at[-1]])
+        rows = np.searchsorted(at, begins, side="right") - 1
+        for size, hashes in self.short_hashes.items():
+            inside = begins + size <= at[rows + 1]
+            inside[inside] = bound[begins[inside] + size]
+            starts = begins[inside]
+            own = range_hash(sums, starts, starts + size)
+            hits = hashes[np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)] == own
+            for start, row in zip(starts[hits].tolist(), rows[inside][hits].tolist(), strict=True):
+                found[row].update(self.short[size].get(low[start : start + size].tobytes(), ()))
+
     def find(self, column: pa.Array) -> pa.Array:
         """For each text the sorted ids of the items that it holds."""
         out: list[list[int]] = []
@@ -181,6 +209,7 @@ class ItemIndex:
             begins = np.flatnonzero(opens[: at[-1]])
             rows = np.searchsorted(at, begins, side="right") - 1
             found: list[set[int]] = [set() for _ in range(end - first)]
+            self._find_short(low, at, found)
             tried: set[tuple[int, int, int]] = set()
             for r, doors in enumerate(self.doors if self.items else []):
                 left, pointer, gate = np.arange(len(begins)), begins.copy(), np.zeros(len(begins), np.uint64)

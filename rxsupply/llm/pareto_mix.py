@@ -8,10 +8,12 @@ sampling: with a uniform number u per document, the smallest values of
 ``(u / (1 - u)) / (p / (1 - p))`` are taken until the source's remaining size is met. The
 numbers come from a hash of id and text, so reruns agree.
 
-Documents that hold over 1/200 of their source are few in each source. They are drawn first
-and one by one, taken if that brings the total nearer to their share; the others then fill
-what is missing, so a few very long documents don't carry a source past its target. The
-order of the others is cut by a histogram, never by sorting a whole source in one task.
+Documents that hold over 1/200 of their source are few in each source. They are drawn first, in
+the same order, until their share is met; the one that would pass it is in with the chance that
+its missing part has of its size. The others then fill what is missing, so a few very long
+documents don't carry a source past its target. Only where the others can't make up for one of
+the two outcomes is the outcome that ends nearer to the target taken. The order of the others is
+cut by a histogram, never by sorting a whole source in one task.
 """
 
 from __future__ import annotations
@@ -57,12 +59,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return fill(units, [], "_weight", "_limit", "_total", "target").select("source", "source_size", "target")
 
 
-def _nearest(rows: pd.DataFrame) -> pd.DataFrame:
-    due, taken, chosen = float((rows["size"] * rows["p"]).sum()), 0.0, []
+def _draw_large(rows: pd.DataFrame) -> pd.DataFrame:
+    """Draw a source's large documents; ``wanted`` is due from all its documents, ``fillers`` what the others hold."""
     rows = rows.sort_values(["odds", "id", "text_key"], na_position="last")
-    for size in rows["size"]:
-        chosen.append(abs(due - taken - size) < abs(due - taken))
+    due, taken, chosen = float((rows["size"] * rows["p"]).sum()), 0.0, []
+    for size, chance, wanted, fillers in zip(rows["size"], rows["chance"], rows["wanted"], rows["fillers"], strict=True):
+        # How far the source ends from its target with and without this document.
+        off = [max(0.0, sum_ - wanted, wanted - sum_ - fillers) for sum_ in (taken + size, taken)]
+        fits = taken + size <= due
+        chosen.append(fits or (off[0] < off[1] if off[0] != off[1] else chance * size < due - taken))
         taken += size * chosen[-1]
+        if not fits:
+            due = min(due, taken)
     return rows.assign(extra=pd.Series(chosen, rows.index, dtype="int32"))[["id", "text_key", "extra", "size", "source"]]
 
 
@@ -98,12 +106,15 @@ def mix(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     planned = planned.select("id", "text_key", "source", "size", "source_size", "target", whole.cast("int").alias("whole"), p.alias("p"), odds.alias("odds")).checkpoint()
 
     open_ = planned.where("p > 0 and size > 0")
-    large = open_.where(F.col("size") * LARGE > F.col("source_size"))
-    drawn = large.select("id", "text_key", "source", "size", "p", "odds").groupBy("source").applyInPandas(_nearest, "id bigint, text_key bigint, extra int, size bigint, source string").checkpoint()
-    small = open_.where(F.col("size") * LARGE <= F.col("source_size")).withColumn("bin", F.floor(F.col("odds") / (1 + F.col("odds")) * BINS))
-    wanted = open_.groupBy("source").agg(F.sum(F.col("size") * F.col("p")).alias("wanted"))
+    is_large = F.col("size") * LARGE > F.col("source_size")
+    large = open_.where(is_large)
+    shares = open_.groupBy("source").agg(F.sum(F.col("size") * F.col("p")).alias("wanted"), F.sum(F.when(is_large, 0).otherwise(F.col("size"))).cast("double").alias("fillers"))
+    chance = (F.pmod(F.xxhash64("id", "text_key", F.lit("last")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    large = with_source(large.select("id", "text_key", "source", "size", "p", "odds", chance.alias("chance")), shares)
+    drawn = large.groupBy("source").applyInPandas(_draw_large, "id bigint, text_key bigint, extra int, size bigint, source string").checkpoint()
+    small = open_.where(~is_large).withColumn("bin", F.floor(F.col("odds") / (1 + F.col("odds")) * BINS))
     got = drawn.groupBy("source").agg(F.sum(F.col("size") * F.col("extra")).alias("got"))
-    missing = with_source(wanted, got).select("source", (F.col("wanted") - F.coalesce("got", F.lit(0))).alias("missing"))
+    missing = with_source(shares, got).select("source", (F.col("wanted") - F.coalesce("got", F.lit(0))).alias("missing"))
     before = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     bins = with_source(small.groupBy("source", "bin").agg(F.sum("size").alias("in_bin")).withColumn("before", F.coalesce(F.sum("in_bin").over(before), F.lit(0))), missing)
     cut = bins.where("before < missing").groupBy("source").agg(F.max(F.struct("bin", "before", "missing")).alias("cut")).select("source", "cut.*").withColumnRenamed("bin", "last")
