@@ -8,19 +8,22 @@ scored row says whether it was held out, which lets callers measure held-out qua
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsupply.functions.classify import STATUS_CURRENT, package_type, route_group
 from rxsupply.functions.dates import as_of_date, parse_date
 from rxsupply.functions.text import fold
 from rxsupply.plans.revisions import current_notices, current_to_resolved
+from rxsupply.session import work_folder
 
 # One in HOLDOUT_BUCKETS entities (by key hash) is held out of training.
 HOLDOUT_BUCKETS = 5
@@ -42,6 +45,17 @@ def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
     return stages, outputs
 
 
+def _stored_model(model: PipelineModel, spark: SparkSession, name: str) -> PipelineModel:
+    """``model`` saved under the session's checkpoint folder and loaded again.
+
+    A freshly fitted classifier keeps its training summary and through it the session, which
+    can't be sent to tasks once any query of the session has observed metrics.
+    """
+    path = work_folder(spark, f"{name}-{uuid.uuid4().hex}")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def join_on_notice(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """Join on the notice key with NULL equal to NULL (a NULL posting date is a key value)."""
     key = ["package_ndc", "initial_posting_date"]
@@ -114,7 +128,7 @@ def shortage_risk_scoring(products: DataFrame, packages: DataFrame, e: DataFrame
     model = Pipeline(
         stages=cat_stages + [assembler, LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)]
     ).fit(data.where(~F.col("held_out")))
-    scored = model.transform(data)
+    scored = _stored_model(model, data.sparkSession, "shortage-risk-model").transform(data)
     return scored.select(
         "product_ndc",
         "labeler_name",
