@@ -14,6 +14,7 @@ from rxsupply.functions.dates import parse_date
 from rxsupply.functions.text import list_text
 from rxsupply.operators.frequencies import crosstab, keep_top_groups, top_values_per_group, value_counts
 from rxsupply.operators.stats import describe_histogram, histogram
+from rxsupply.plans.enrich import enrich_with_packaging
 from rxsupply.plans.normalize import PRODUCTS_WIDE_COLUMNS
 
 PROFILE_COLUMNS = [c for c in PRODUCTS_WIDE_COLUMNS if c != "record_no"]
@@ -98,9 +99,21 @@ def duration_summary(joined: DataFrame) -> DataFrame:
     )
 
 
-def package_shortage_view(joined: DataFrame, only_current: bool = False) -> DataFrame:
-    rows = joined.where(F.col("status") == "Current") if only_current else joined
-    return rows.select("generic_name", "company_name", "status", "description", "product_ndc", "package_ndc").distinct()
+def package_shortage_view(shortages_wide: DataFrame, packages_wide: DataFrame, only_current: bool = False) -> DataFrame:
+    """Distinct rows of the join's package-level columns.
+
+    Each side is made distinct before the join. Its rows then differ, so the pairs of keys that
+    both sides list often are neither sorted nor held.
+    """
+    rows = shortages_wide.where(F.col("status") == "Current") if only_current else shortages_wide
+    notices = rows.select("package_ndc", "generic_name", "company_name", "status").distinct()
+    packages = packages_wide.select("package_ndc", "product_ndc", "description").join(notices, "package_ndc", "left_semi").distinct()
+    rows = enrich_with_packaging(notices, packages)
+    return rows.select("generic_name", "company_name", "status", "description", "product_ndc", "package_ndc")
+
+
+def _most_packages(groups: DataFrame, n: int) -> DataFrame:
+    return groups.orderBy(F.col("affected_packages").desc(), F.col("product_ndc"), F.col("generic_name")).limit(n)
 
 
 def multi_package_products(joined: DataFrame, n: int = 10) -> DataFrame:
@@ -114,11 +127,7 @@ def multi_package_products(joined: DataFrame, n: int = 10) -> DataFrame:
         F.min_by("company_name", order).alias("company_name"),
         F.count_distinct("package_ndc").alias("affected_packages"),
     )
-    return (
-        grouped.where(F.col("affected_packages") > 1)
-        .orderBy(F.col("affected_packages").desc(), F.col("product_ndc"), F.col("generic_name"))
-        .limit(n)
-    )
+    return _most_packages(grouped.where(F.col("affected_packages") > 1), n)
 
 
 def manufacturer_exposure(joined: DataFrame, n: int = 10) -> DataFrame:

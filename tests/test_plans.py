@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from rxsupply import schemas
+from rxsupply import jobs, schemas
 from rxsupply.plans import analytics, dashboard, enrich, normalize, notebook, quality, views
 
 DIR_FIELDS = schemas.column_names(schemas.NDC_DIRECTORY)
@@ -244,3 +244,40 @@ def test_packages_of_one_record_are_split_like_those_of_many(spark):
 
     seconds(10, 10)
     assert seconds(1, 40_000) < 5 * seconds(40_000, 1) + 2
+
+
+def largest_output(df, kind: str) -> int:
+    """Most rows that any operator of ``kind`` in the executed plan put out."""
+    df.collect()
+    found = [0]
+
+    def visit(plan):
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return visit(plan.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return visit(plan.plan())
+        if kind in name and plan.metrics().contains("numOutputRows"):
+            found.append(plan.metrics().apply("numOutputRows").value())
+        for i in range(plan.children().size()):
+            visit(plan.children().apply(i))
+
+    visit(df._jdf.queryExecution().executedPlan())
+    return max(found)
+
+
+@pytest.fixture(scope="module")
+def blank_keys(spark, tmp_path_factory):
+    """Made-up tables in which 300 notices and 300 packages have an empty package key."""
+    folder = str(tmp_path_factory.mktemp("blank"))
+    listed = [(f"P{i}", "", f"box {i}") for i in range(300)] + [("P7", "7-1", "box"), ("P7", "7-2", "box"), ("P8", "7-1", "bag")]
+    directory(spark, [{"record_no": i, "product_ndc": product, "packaging": [pkg(key, text)]} for i, (product, key, text) in enumerate(listed)]).write.parquet(f"{folder}/ndc_directory.parquet")
+    short = [("", f"g{i}", f"c{i}") for i in range(300)] + [("7-1", "g3", "c5"), ("7-2", "g3", None), ("7-1", "g4", "c5"), (None, "g4", "c5")]
+    notices(spark, [{"record_no": i, "package_ndc": key, "generic_name": name, "company_name": company, "status": "Current"} for i, (key, name, company) in enumerate(short)]).write.parquet(f"{folder}/shortage_notices.parquet")
+    return folder
+
+
+def test_package_view_holds_no_pairs_of_blank_keys(spark, blank_keys):
+    view = jobs.package_shortage_view(spark, blank_keys)
+    assert largest_output(view, "Aggregate") < 1000
+    assert view.count() == view.distinct().count() == 300 * 300 + 2 + 1 + 2 + 1
