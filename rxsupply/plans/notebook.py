@@ -130,6 +130,17 @@ def multi_package_products(joined: DataFrame, n: int = 10) -> DataFrame:
     return _most_packages(grouped.where(F.col("affected_packages") > 1), n)
 
 
+def exposure_rows(shortages_wide: DataFrame, packages_wide: DataFrame, n: int = 10) -> DataFrame:
+    """The join's rows that decide :func:`manufacturer_exposure`, without further notice columns.
+
+    Notices alone say which companies have the most packages; only theirs are joined.
+    """
+    named = shortages_wide.where(F.col("company_name").isNotNull()).select("company_name", "package_ndc").distinct()
+    packages = named.groupBy("company_name").agg(F.count("package_ndc").alias("affected_packages"))
+    top = packages.orderBy(F.col("affected_packages").desc(), F.col("company_name")).limit(n)
+    return enrich_with_packaging(named.join(F.broadcast(top), "company_name", "left_semi"), packages_wide.select("package_ndc", "product_ndc"))
+
+
 def manufacturer_exposure(joined: DataFrame, n: int = 10) -> DataFrame:
     """Companies (exact text) with the most distinct packages in shortage, any status."""
     return (

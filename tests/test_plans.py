@@ -281,3 +281,9 @@ def test_package_view_holds_no_pairs_of_blank_keys(spark, blank_keys):
     view = jobs.package_shortage_view(spark, blank_keys)
     assert largest_output(view, "Aggregate") < 1000
     assert view.count() == view.distinct().count() == 300 * 300 + 2 + 1 + 2 + 1
+
+
+def test_exposure_joins_only_the_companies_it_lists(spark, blank_keys):
+    exposure = jobs.manufacturer_exposure(spark, blank_keys, 2)
+    assert [tuple(r) for r in exposure.collect()] == [("c5", 2, 300), ("c0", 1, 300)]
+    assert largest_output(exposure, "Join") < 1000
