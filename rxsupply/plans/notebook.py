@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from rxsupply.functions.dates import parse_date
 from rxsupply.functions.text import list_text
+from rxsupply.operators.dedupe import keep_first
 from rxsupply.operators.frequencies import crosstab, keep_top_groups, top_values_per_group, value_counts
 from rxsupply.operators.stats import describe_histogram, histogram
 from rxsupply.plans.enrich import enrich_with_packaging
 from rxsupply.plans.normalize import PRODUCTS_WIDE_COLUMNS
+from rxsupply.session import checkpoint_root
 
 PROFILE_COLUMNS = [c for c in PRODUCTS_WIDE_COLUMNS if c != "record_no"]
 
@@ -116,6 +118,43 @@ def _most_packages(groups: DataFrame, n: int) -> DataFrame:
     return groups.orderBy(F.col("affected_packages").desc(), F.col("product_ndc"), F.col("generic_name")).limit(n)
 
 
+def affected_packages(shortages_wide: DataFrame, packages_wide: DataFrame) -> DataFrame:
+    """``product_ndc, generic_name, affected_packages`` where a product has two or more packages in shortage under a name.
+
+    Two packages in common are one more than a product's most widely named package, so pairs of
+    product and name are looked for among its other packages only. That one is counted
+    afterwards: a blank key shared by many products and names doesn't pair them all.
+    """
+    named = shortages_wide.where(F.col("package_ndc").isNotNull() & F.col("generic_name").isNotNull()).select("package_ndc", "generic_name").distinct()
+    names = named.groupBy("package_ndc").agg(F.count(F.lit(1)).alias("names"))
+    listed = packages_wide.where(F.col("product_ndc").isNotNull()).select("product_ndc", "package_ndc").join(names, "package_ndc").distinct()
+    widest = listed.groupBy("product_ndc").agg(F.max_by("package_ndc", F.struct("names", "package_ndc")).alias("widest"))
+    others = listed.join(widest, "product_ndc").where(F.col("package_ndc") != F.col("widest"))
+    pairs = others.join(named, "package_ndc").groupBy("product_ndc", "generic_name", "widest").agg(F.count(F.lit(1)).alias("others"))
+    last = named.select(F.col("package_ndc").alias("widest"), "generic_name", F.lit(1).alias("last"))
+    return (
+        pairs.join(last, ["widest", "generic_name"], "left")
+        .select("product_ndc", "generic_name", (F.col("others") + F.coalesce("last", F.lit(0))).alias("affected_packages"))
+        .where(F.col("affected_packages") > 1)
+    )
+
+
+def multi_package_rows(shortages_wide: DataFrame, packages_wide: DataFrame, n: int = 10) -> DataFrame:
+    """The join's rows that decide :func:`multi_package_products`.
+
+    These are the chosen products and names only, with the first named company's notice per
+    package and name and the first listing per package and product.
+    """
+    checkpoint_root(shortages_wide.sparkSession)
+    top = F.broadcast(_most_packages(affected_packages(shortages_wide, packages_wide), n).checkpoint())
+    notices = shortages_wide.join(top, "generic_name", "left_semi")
+    packages = packages_wide.join(top, "product_ndc", "left_semi")
+    return enrich_with_packaging(
+        keep_first(notices, ["package_ndc", "generic_name"], [F.col("company_name").isNull(), F.col("record_no")]),
+        keep_first(packages, ["package_ndc", "product_ndc"], [F.col("record_no"), F.col("position")]),
+    )
+
+
 def multi_package_products(joined: DataFrame, n: int = 10) -> DataFrame:
     """Products (per exact generic name) touching most packages, with their first named company."""
     rows = joined.where(F.col("product_ndc").isNotNull() & F.col("generic_name").isNotNull())

@@ -287,3 +287,9 @@ def test_exposure_joins_only_the_companies_it_lists(spark, blank_keys):
     exposure = jobs.manufacturer_exposure(spark, blank_keys, 2)
     assert [tuple(r) for r in exposure.collect()] == [("c5", 2, 300), ("c0", 1, 300)]
     assert largest_output(exposure, "Join") < 1000
+
+
+def test_multi_package_products_do_not_pair_all_names_of_a_blank_key(spark, blank_keys):
+    products = jobs.multi_package_products(spark, blank_keys)
+    assert [tuple(r) for r in products.collect()] == [("P7", "g3", "c3", 3), ("P7", "g4", "c4", 2), ("P8", "g3", "c3", 2), ("P8", "g4", "c4", 2)]
+    assert largest_output(products, "Join") < 1000
