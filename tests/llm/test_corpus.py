@@ -289,6 +289,8 @@ def test_words_of_texts():
 def test_losses_equal_plain_models(spark, monkeypatch, common):
     """Every word's loss, written out, with all, some and none of the words and pairs sent to the tasks."""
     monkeypatch.setattr(domain_scores, "COMMON", common)
+    monkeypatch.setattr(domain_scores, "HELD", 10 if common == 3 else 1000)
+    monkeypatch.setattr(domain_scores, "PART", 5)
     r = random.Random(3)
     rows = [(i, " ".join(r.choice(["tea", "art", "eat", "rat", "ear", f"w{i}"]) for _ in range(r.randrange(1, 12))), "clash") for i in range(60)]
     rows += [(7, "tea tea", "x"), (8, None, "x"), (9, " ", "x"), (None, "tea art", "x"), rows[3], rows[3]]
@@ -318,6 +320,15 @@ def test_losses_equal_plain_models(spark, monkeypatch, common):
     assert Counter((x.id, x.target_loss and round(x.target_loss, 6), x.background_loss and round(x.background_loss, 6)) for x in got) == want
 
 
+def test_domain_scores_move_rare_words_packed(spark):
+    """Words are dealt by slot, many to a row; no row for each of them is joined with its count."""
+    docs = spark.createDataFrame([(i, " ".join(words(i, 400))) for i in range(60)], "doc_id bigint, text string")
+    scores = domain_scores.domain_scores(docs, docs.where("doc_id % 2 = 1").select("doc_id"))
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "grams#" in plan and "(gram#" not in plan
+    assert scores.where("score is not null").count() == 60
+
+
 def test_domain_scores_without_documents_or_target(spark, none, documents):
     assert domain_scores.domain_scores(none, none).count() == 0
     assert {x.score for x in domain_scores.domain_scores(documents, none).collect()} == {0.0, None}
