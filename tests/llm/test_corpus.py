@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxsupply.llm import domain_scores, edit_windows, jobs, key_filter, packing, page_text, pareto_mix, repeated_bytes, rotation_codes, setsketch_dedup, span_crf
-from rxsupply.llm.words import text_blocks
+from rxsupply.llm.words import text_blocks, word_hashes
 
 SCHEMA = "doc_id bigint, text string, source string, id string, score int"
 
@@ -339,3 +340,17 @@ def test_quality_rules_on_held_out_documents(spark, data_dir):
     scores = jobs.document_quality(spark, folder)
     known = scores.where("held_out").join(jobs.table(spark, folder, "labels"), "doc_id").toPandas()
     assert len(known) > 30 and (known.predicted == known.quality).mean() > 0.95
+
+
+def test_texts_are_hashed_and_sequences_handed_on_in_small_parts():
+    column = pa.array(["several words of one text " * 100] * 2000)
+    tracemalloc.start()
+    for _, _, data, offsets in text_blocks(column):
+        word_hashes(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
+    pieces = [(i, 0, np.full(2048, i, np.uint16)) for i in range(1000)]
+    batches = list(packing._sequences(pieces, 2048, 7))
+    assert max(b.num_rows for b in batches) <= 256
+    assert sorted(i for b in batches for ids in b.column("doc_ids").to_pylist() for i in ids) == list(range(1000))
