@@ -216,6 +216,14 @@ def test_copied_articles_stay_on_all_addresses(spark):
     assert all(got[10 + i] == text for i, text in own.items())
 
 
+def test_unmarked_articles_keep_the_phrases_they_share(spark):
+    menu, phrase = " ".join(words(60, 12)), " ".join(words(61, 8))
+    texts = {i: f"{' '.join(words(62 + i, 30))} {phrase} {' '.join(words(66 + i, 30))}" for i in range(3)}
+    pages = [(i, f"http://a.example/{i}", f"<div>{menu}</div><p>{text}</p><div>{phrase} {i}</div>") for i, text in texts.items()]
+    got = {r.id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"{text} {i}" for i, text in texts.items()}
+
+
 def test_articles_outlast_the_names_around_them():
     pages = {
         "<main class='has-sidebar'>one two</main>": "one two",
